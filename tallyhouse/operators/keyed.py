@@ -89,13 +89,21 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     position within its partition plus the row count of all earlier partitions. The
     per-partition counts (one row per partition, so bounded by the partition count)
     are the only thing combined in a single place. ``order`` must be a total order.
+
+    Partition ids and positions are fixed by a reliable checkpoint before they are
+    counted, since a plan re-run (or re-planned by adaptive execution) may split the
+    rows into partitions differently.
     """
+    from tallyhouse.session import ensure_checkpoint_dir
+
     ranked = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
     ranked = ranked.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
