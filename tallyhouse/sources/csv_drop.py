@@ -13,7 +13,7 @@ def qualified_folder(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(p).toString().rstrip("/") + "/"
 
 
 def read_csv_drop(spark: SparkSession, path: str) -> DataFrame:
