@@ -66,6 +66,16 @@ def coerce_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's parallelism when its scan has fewer splits than
+    cores (a few large files), so that Python parsing uses every core. Inputs that
+    already have enough splits are left alone."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def document_fields(docs: DataFrame) -> DataFrame:
     """Per document, each of the 18 sales fields as text plus its JSON token kind.
 
@@ -74,7 +84,7 @@ def document_fields(docs: DataFrame) -> DataFrame:
     NaN gives 'NaN', and a missing field or JSON null gives NULL.
     """
     keep = [c for c in docs.columns if c != "body"]
-    parsed = docs.select(*keep, json_fields(F.col("body"), SALES_FIELDS).alias("_json"))
+    parsed = spread(docs).select(*keep, json_fields(F.col("body"), SALES_FIELDS).alias("_json"))
     return parsed.select(*keep, "_json.*")
 
 

@@ -119,14 +119,25 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     )
 
 
+# Up to this many rows are numbered in a single task instead of distributed.
+SMALL_NUMBERING_ROWS = 10_000
+
+
 def assign_surrogate_keys(
     dim: DataFrame, new_members: DataFrame, natural_key: str, id_col: str
 ) -> DataFrame:
     """Ids for unseen natural keys: consecutive from the largest existing id + 1 (1 for
     an empty dimension), in ascending byte order of the key. Existing ids never change.
     """
+    from tallyhouse.operators.joins import has_at_most
+
     start = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_start"))
-    numbered = global_row_number(new_members.select(natural_key), [F.col(natural_key).asc()], "_n")
+    keys = new_members.select(natural_key)
+    if has_at_most(keys, SMALL_NUMBERING_ROWS):
+        # Few new members (checked): number them in one task.
+        numbered = keys.select(natural_key, F.row_number().over(Window.orderBy(F.col(natural_key).asc())).alias("_n"))
+    else:
+        numbered = global_row_number(keys, [F.col(natural_key).asc()], "_n")
     return numbered.crossJoin(F.broadcast(start)).select(
         (F.col("_start") + F.col("_n")).cast("long").alias(id_col), F.col(natural_key)
     )

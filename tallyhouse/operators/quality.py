@@ -90,15 +90,17 @@ def key_violations(tables: dict[str, tuple[DataFrame, Sequence[str], Sequence[st
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_rows(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+def orphan_rows(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]], check_sizes: bool = True) -> DataFrame:
     """(transaction_id, missing) for each fact and foreign key without a parent row.
-    ``parents`` maps a label to (dimension, key column). A NULL key is an orphan."""
+    ``parents`` maps a label to (dimension, key column). A NULL key is an orphan.
+    With ``check_sizes`` off, no row count is taken up front and adaptive execution
+    picks the join from the measured sizes."""
     parts = []
     for label, (dim, key) in parents.items():
         keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
         parts.append(
             fact.select("transaction_id", key)
-            .join(small_side(keys), on=key, how="left_anti")
+            .join(small_side(keys) if check_sizes else keys, on=key, how="left_anti")
             .select("transaction_id", F.lit(label).alias("missing"))
         )
     return reduce(DataFrame.unionByName, parts)
