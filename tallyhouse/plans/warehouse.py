@@ -13,7 +13,7 @@ from tallyhouse.functions.scalars import utc_day
 from tallyhouse.plans.ingest import ingest
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.star import load_star
-from tallyhouse.sources.csv_drop import unconsumed_objects
+from tallyhouse.sources.csv_drop import unconsumed_lines, unconsumed_objects
 from tallyhouse.sources.tables import TableStore
 
 # Tables a full run writes, in report order.
@@ -60,8 +60,10 @@ def replay_daily(store: TableStore, drop_rows: DataFrame, doc_rows: DataFrame) -
     before, so days run one after another; the list of days is the only thing
     brought to the driver. Returns the days replayed.
     """
-    landed = drop_rows.select(utc_day(F.col("landed_at")).alias("day"))
+    pending = unconsumed_lines(drop_rows, store.read("load_ledger"))
+    landed = pending.select(utc_day(F.col("landed_at")).alias("day"))
     exported = doc_rows.select(utc_day(F.col("exported_at")).alias("day"))
+    # Days whose batch is empty would change nothing, so only days with rows run.
     days = sorted(r.day for r in landed.unionByName(exported).distinct().collect())
     for day in days:
         day_drop = drop_rows.where(utc_day(F.col("landed_at")) == F.lit(day))
