@@ -31,9 +31,10 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest
         F.octet_length(body).alias("_length"),
         F.xxhash64(fold_ascii(F.substring(body, 1, PREFIX_CHARS))).alias("_prefix"),
     )
-    lengths = texts.groupBy("_length").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    prefixes = texts.join(lengths, "_length", "left_semi").groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
-    prefixes = stored(prefixes.where("_n > 1").select("_length", "_prefix", F.lit(True).alias("_shared")), "copy-prefixes")
+    lengths = texts.groupBy("_length").agg(F.count(F.lit(1)).alias("_all")).where("_all > 1")
+    # Counting before the join leaves one row per prefix, however common a length is.
+    prefixes = texts.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").join(lengths, "_length", "left_semi")
+    prefixes = stored(prefixes.select("_length", "_prefix", F.lit(True).alias("_shared")), "copy-prefixes")
     shared = F.coalesce(F.col("_shared"), F.lit(False))
     rows = stored(
         texts.join(prefixes, ["_length", "_prefix"], "left").select(

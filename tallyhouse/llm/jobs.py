@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.archives import http_header, read_arc, read_warc, with_revisits, write_warc
 from tallyhouse.llm.exact_copies import mark_copies
 from tallyhouse.llm.language import fit_languages, identify_language
+from tallyhouse.llm.leaks import find_leaks
 from tallyhouse.llm.mixing import mix_to_weights
 from tallyhouse.llm.shared import WORD, stored, table
 from tallyhouse.llm.sharding import interleave
 from tallyhouse.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from tallyhouse.operators.keyed import global_row_number
+from tallyhouse.session import new_run_folder
 
 SHARDS = 24
 
@@ -74,3 +77,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = identify_language(docs.select("doc_id", "text"), learn_languages(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item found."""
+    found = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.drop("text_hash")
+
+
+def convert_archives(spark: SparkSession, archives: DataFrame, page_header: str) -> DataFrame:
+    """ARC archives written as WARC and read back: one row per page, which the HTTP header
+    ``page_header`` names. Of pages with equal payloads the largest page keeps it."""
+    records = read_arc(archives)
+    page = http_header(page_header).cast("long")
+    path = new_run_folder(spark, "warc")
+    write_warc(with_revisits(records, page), path)
+    full_length = http_header("Content-Length").cast("long")
+    pages = stored(
+        read_warc(spark, path)
+        .where(F.col("type").isin("response", "revisit"))
+        .select(
+            page.alias("page_id"),
+            F.when(F.col("type") == "revisit", full_length).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+            "payload_digest",
+            F.col("type").alias("record_type"),
+            "record_id",
+            "refers_to",
+        ),
+        "warc-pages",
+    )
+    keepers = pages.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("_page"))
+    return pages.join(keepers, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("_page").alias("refers_to")
+    )
