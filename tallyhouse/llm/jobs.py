@@ -12,6 +12,7 @@ from tallyhouse.llm.leaks import find_leaks
 from tallyhouse.llm.mixing import mix_to_weights
 from tallyhouse.llm.shared import WORD, stored, table
 from tallyhouse.llm.sharding import interleave
+from tallyhouse.llm.similar_texts import similar_texts
 from tallyhouse.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from tallyhouse.operators.keyed import global_row_number
 from tallyhouse.session import new_run_folder
@@ -110,3 +111,8 @@ def convert_archives(spark: SparkSession, archives: DataFrame, page_header: str)
     return pages.join(keepers, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("_page").alias("refers_to")
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word shingles."""
+    return similar_texts(table(spark, folder, "documents"), words=3, percent=90)
