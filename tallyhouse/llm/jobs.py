@@ -10,6 +10,8 @@ from tallyhouse.llm.exact_copies import mark_copies
 from tallyhouse.llm.language import fit_languages, identify_language
 from tallyhouse.llm.leaks import find_leaks
 from tallyhouse.llm.mixing import mix_to_weights
+from tallyhouse.llm.personal_data import KINDS, find_personal_data, span_list
+from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.shared import WORD, stored, table
 from tallyhouse.llm.sharding import interleave
 from tallyhouse.llm.similar_texts import similar_texts
@@ -116,3 +118,21 @@ def convert_archives(spark: SparkSession, archives: DataFrame, page_header: str)
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles."""
     return similar_texts(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the fixed patterns find, a
+    digest of their spans, and all spans with those that contexts add."""
+    found = find_personal_data(table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in KINDS]
+    spans = F.array_sort(F.concat("base", "added"))
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(spans).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return remove_repeats(table(spark, folder, "documents"))

@@ -56,16 +56,8 @@ def thresholds(rows: DataFrame, extra: DataFrame) -> DataFrame:
     return crossed.select("_source", (F.col("_bucket") + (F.col("_left") * 2 > F.col("_size")).cast("long")).alias("_cut"))
 
 
-def mix_to_weights(docs: DataFrame, weights: DataFrame, size: Column, max_repeats: int = 3, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """How much of each row a mix takes: (key, source, size, source_size, target, taken).
-
-    ``weights`` has one row (source, weight) per source, NULL being a source too; the
-    sources share the whole size by weight as ``budgets`` says. A row is taken whole, 0
-    to ``max_repeats`` times; ``taken`` is its size times that. A source's sum comes
-    within half a row of its target. The same input gives the same mix in any order or
-    partitioning; rows alike in key, source and text are taken alike. Rows of size 0
-    and empty tables take nothing. Other columns are not read.
-    """
+def _plan(docs: DataFrame, weights: DataFrame, size: Column, max_repeats: int, key: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """(the rows' sizes and draws, per source: _whole times every row, and once more below _cut)."""
     rows = stored(
         docs.select(
             F.col(key),
@@ -76,14 +68,38 @@ def mix_to_weights(docs: DataFrame, weights: DataFrame, size: Column, max_repeat
         ),
         "mix-rows",
     )
-    weights = weights.select(null_safe_key(F.col(source)).alias("_source"), F.col("weight").cast("double").alias("weight"))
+    weights = weights.select(null_safe_key(F.col("source")).alias("_source"), F.col("weight").cast("double").alias("weight"))
     sizes = rows.groupBy("_source").agg(F.sum("size").alias("source_size"))
     planned = budgets(stored(sizes.join(weights, "_source"), "mix-sources"), max_repeats)
     whole = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_repeats))).otherwise(0)
     planned = planned.withColumn("_whole", whole.cast("long"))
     extra = planned.select("_source", (F.col("target") - F.col("_whole") * F.col("source_size")).alias("_left"))
     planned = planned.join(thresholds(rows.select("_source", "_draw", "size"), extra), "_source", "left")
-    more = F.coalesce(F.col("_draw") < F.col("_cut"), F.lit(False)).cast("long")
-    return rows.join(planned, "_source").select(
-        key, "source", "size", "source_size", "target", (F.col("size") * (F.col("_whole") + more)).alias("taken")
-    )
+    return rows, stored(planned, "mix-plan")
+
+
+def _times() -> Column:
+    return F.col("_whole") + F.coalesce(F.col("_draw") < F.col("_cut"), F.lit(False)).cast("long")
+
+
+def mix_to_weights(docs: DataFrame, weights: DataFrame, size: Column, max_repeats: int = 3, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """How much of each row a mix takes: (key, source, size, source_size, target, taken).
+
+    ``weights`` has one row (source, weight) per source, NULL being a source too; the
+    sources share the whole size by weight as ``budgets`` says. A row is taken whole, 0
+    to ``max_repeats`` times; ``taken`` is its size times that. A source's sum comes
+    within half a row of its target. The same input gives the same mix in any order or
+    partitioning; rows alike in key, source and text are taken alike. Rows of size 0
+    and empty tables take nothing. Other columns are not read.
+    """
+    rows, planned = _plan(docs, weights, size, max_repeats, key, text, source)
+    return rows.join(planned, "_source").select(key, "source", "size", "source_size", "target", (F.col("size") * _times()).alias("taken"))
+
+
+def mixed(docs: DataFrame, weights: DataFrame, size: Column, max_repeats: int = 3, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_to_weights`` takes it, with
+    its columns unchanged. Only the plan, a row per source, is joined to the texts."""
+    planned = _plan(docs, weights, size, max_repeats, key, text, source)[1].select("_source", "_whole", "_cut")
+    rows = docs.withColumn("_source", null_safe_key(F.col(source))).withColumn("_draw", draw(F.col(key), F.col(source), F.col(text)))
+    times = F.explode(F.array_repeat(F.lit(0), _times().cast("int"))).alias("_copy")
+    return rows.join(planned, "_source").select(*docs.columns, times).drop("_copy")

@@ -72,16 +72,18 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id",
     )
 
 
-def with_shards(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """All columns of ``docs`` and ``shard``, as ``interleave`` assigns it.
+def with_shards(docs: DataFrame, shards: int, seed: int = 0, text: str = "text", source: str = "source") -> DataFrame:
+    """All columns of ``docs`` and ``shard``, assigned as in ``interleave``.
 
-    Within a source, shards are ranges of the shuffle's hash. Only these cuts are joined
-    to the rows, so texts are not shuffled. Rows alike in key, source and text share a
-    shard. A column named ``shard`` is replaced.
+    Rows are numbered first, so that equal rows are told apart. Within a source, shards
+    are ranges of the shuffle's hash; only these cuts are joined to the rows, so texts
+    are not shuffled. A column named ``shard`` is replaced.
     """
-    placed = interleave(docs, shards, seed, key, text, source)
+    docs = docs.drop("shard")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    placed = interleave(rows, shards, seed, "_row", text, source)
     first = placed.groupBy(null_safe_key(F.col("source")).alias("_source"), "shard").agg(F.min("_draw").alias("_from"))
     cuts = stored(first.groupBy("_source").agg(F.sort_array(F.collect_list(F.struct("_from", "shard"))).alias("_cuts")), "shard-cuts")
-    mine = draw(F.lit(seed), F.col(key), F.col(source), F.col(text))
-    rows = docs.drop("shard").withColumn("_source", null_safe_key(F.col(source))).withColumn("_draw", mine).join(cuts, "_source")
-    return rows.withColumn("shard", F.expr("element_at(filter(_cuts, c -> c._from <= _draw), -1).shard")).drop("_source", "_draw", "_cuts")
+    mine = draw(F.lit(seed), F.col("_row"), F.col(source), F.col(text))
+    rows = rows.withColumn("_source", null_safe_key(F.col(source))).withColumn("_draw", mine).join(cuts, "_source")
+    return rows.select(*docs.columns, F.expr("element_at(filter(_cuts, c -> c._from <= _draw), -1).shard").alias("shard"))
