@@ -7,12 +7,13 @@ pairs:
 * Tiles. A band cuts the range of hashes into more parts than two similar sets can
   have differences. Some part is then the same in both. A set goes to the tiles named
   by its band, a part and the part's content; similar sets meet in at least one.
-* Bitmaps. For sets in a tile, hashed bitmaps of 1,024 bits bound the overlap from
+* Bitmaps. For sets in a tile, hashed bitmaps of 2,048 bits bound the overlap from
   above, by counting bits.
 * Exact check. The remaining pairs intersect their sorted shingle arrays.
 
 Equal sets are joined into one first. In a tile, sets are compared with one pivot; only
-sets of tiles that this leaves unconnected are then compared with each other.
+sets of tiles that this leaves unconnected are then compared with each other, in blocks
+of bounded size and each pair in one tile only.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.shared import stored
 from tallyhouse.llm.shingles import mix, shingle_set, word_hashes
 
-BITMAP_WORDS = 16
+BITMAP_WORDS = 32
+BLOCK_SETS = 1024
+FILTER_BITS = 1 << 26
 
 
 class Bands:
@@ -74,20 +77,59 @@ class Bands:
         return np.concatenate(found)
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _bitmap(shingles: np.ndarray) -> bytes:
     bits = np.zeros(64 * BITMAP_WORDS, dtype=np.uint8)
     bits[shingles % np.uint64(len(bits))] = 1
-    return np.packbits(bits).view(np.int64)
+    return np.packbits(bits).tobytes()
 
 
-def _overlap_bound(a: str, b: str) -> Column:
-    """The most shingles two sets can share: a bit that only one has is a difference."""
+def _alone(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits that only the first of two bitmaps has."""
+    return np.bitwise_count(a & ~b).sum(axis=-1, dtype=np.int64)
 
-    def missing(x: str, y: str) -> Column:
-        bits = F.zip_with(f"_bits_{x}", f"_bits_{y}", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q))))
-        return F.col(f"_size_{x}") - F.aggregate(bits, F.lit(0), lambda s, n: s + n)
 
-    return F.least(missing(a, b), missing(b, a))
+def _possible(size_a, bits_a, size_b, bits_b, percent: int) -> np.ndarray:
+    """Whether two sets can be similar: a bit that only one has is a difference."""
+    most = np.minimum(size_a - _alone(bits_a, bits_b), size_b - _alone(bits_b, bits_a))
+    return most * 100 >= (size_a + size_b - most) * percent
+
+
+def _bitmaps(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.uint64).reshape(-1, BITMAP_WORDS)
+
+
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``keys``, batched so that the rows of a key stay together."""
+    held = None
+    for batch in batches:
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        values = batch[keys].to_numpy()
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1))
+        cut = cuts[-1] + 1 if len(cuts) else 0
+        if cut:
+            yield batch.iloc[:cut]
+        held = batch.iloc[cut:]
+    if held is not None and len(held):
+        yield held
+
+
+def _only_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``_text`` hash is not in ``wanted``, so that a
+    join with ``wanted`` moves fewer texts. The filter is a bitmap of 8 MB, whatever the
+    size of the tables; the more it holds, the more others it lets through."""
+    bit = F.pmod("_text", F.lit(FILTER_BITS))
+    words = wanted.select(F.floor(bit / 64).alias("at"), (bit % 64).cast("int").alias("bit"))
+    words = words.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bits[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf(BooleanType())
+    def held(column: pd.Series) -> pd.Series:
+        at = column.to_numpy() % FILTER_BITS
+        return pd.Series((shared.value[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1)
+
+    return texts.where(held("_text"))
 
 
 def _similar(shared: Column, percent: int) -> Column:
@@ -128,57 +170,79 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                     "_size": [len(s) for s in sets],
                     "_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                     "_tiles": [bands.tiles(s).view(np.int64) for s in sets],
-                    "_bits": [_bitmap(s) for s in sets],
                 }
             )
 
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("_text"))
-    described = texts.mapInPandas(describe, f"key {kind}, _text long, _size long, _digest binary, _tiles array<long>, _bits array<long>")
+    described = texts.mapInPandas(describe, f"key {kind}, _text long, _size long, _digest binary, _tiles array<long>")
     rows = stored(described, "text-shingles")
 
     # One row for equal sets, with a short number of its own.
     sets = rows.where("_digest is not null").groupBy("_digest")
-    sets = sets.agg(F.min("key").alias("_least"), F.min(F.struct("_text", "_size", "_tiles", "_bits")).alias("_one"))
+    sets = sets.agg(F.min("key").alias("_least"), F.min(F.struct("_text", "_size", "_tiles")).alias("_one"))
     sets = stored(sets.select(F.monotonically_increasing_id().alias("_set"), "_digest", "_least", "_one.*"), "shingle-sets")
 
-    members = sets.select(F.explode("_tiles").alias("_tile"), "_set")
-    tiles = members.groupBy("_tile").agg(F.min("_set").alias("_pivot"), F.max("_set").alias("_last")).where("_pivot < _last")
-    tiles = stored(members.join(stored(tiles.select("_tile", "_pivot"), "shared-tiles"), "_tile"), "tile-members")
-    involved = stored(tiles.select("_set").distinct(), "tile-sets")
-    facts = stored(sets.join(involved, "_set").select("_set", "_digest", "_text", "_size", "_bits"), "tile-set-facts")
+    # Dealt by tile once, for the count and the join.
+    members = sets.select(F.explode("_tiles").alias("_tile"), "_set").repartition("_tile")
+    shared = members.groupBy("_tile").agg(F.min("_set").alias("_pivot"), F.max("_set").alias("_last")).where("_pivot < _last")
+    tiles = stored(members.join(shared.drop("_last"), "_tile"), "tile-members")
+    involved = sets.select("_set", "_text").join(tiles.select("_set").distinct(), "_set")
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = (shingle_set(w, words).view(np.int64) for w in word_hashes(list(batch["text"])))
-            yield pd.DataFrame({"_set": batch["_set"], "_shingles": list(sets)})
+            found = [shingle_set(w, words) for w in word_hashes(list(batch["text"]))]
+            sizes, bits = [len(s) for s in found], [_bitmap(s) for s in found]
+            yield pd.DataFrame({"_set": batch["_set"], "_size": sizes, "_bits": bits, "_shingles": [s.view(np.int64) for s in found]})
 
-    one_text = facts.select("_text", "_set")
-    again = texts.select("_text", "text").join(one_text, "_text").groupBy("_set").agg(F.min("text").alias("text"))
-    shingles = stored(again.mapInPandas(list_shingles, "_set long, _shingles array<long>"), "tile-set-shingles")
+    involved = stored(involved, "tile-sets")
+    again = _only_wanted(texts.select("_text", "text"), involved).join(involved, "_text").groupBy("_set").agg(F.min("text").alias("text"))
+    shingles = stored(again.mapInPandas(list_shingles, "_set long, _size long, _bits binary, _shingles array<long>"), "tile-set-shingles")
+    facts = shingles.select("_set", "_size", "_bits")
 
-    def with_facts(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(facts.select(F.col("_set").alias(side), F.col("_size").alias(f"_size_{side}"), F.col("_bits").alias(f"_bits_{side}")), side)
-        return pairs
+    @F.pandas_udf(BooleanType())
+    def possible(size_a: pd.Series, bits_a: pd.Series, size_b: pd.Series, bits_b: pd.Series) -> pd.Series:
+        return pd.Series(_possible(size_a.to_numpy(), _bitmaps(bits_a), size_b.to_numpy(), _bitmaps(bits_b), percent))
 
-    possible = _similar(_overlap_bound("a", "b"), percent)
     spokes = tiles.where("_set <> _pivot").select(F.col("_set").alias("a"), F.col("_pivot").alias("b")).distinct()
-    links = stored(_linked(with_facts(spokes).where(possible), shingles, percent), "similar-pairs")
-    labels = stored(connected_components(links), "similar-sets")
-
-    # What the pivots left unconnected: sets of one tile in different components.
+    for side in ("a", "b"):
+        spokes = spokes.join(facts.toDF(side, f"_size_{side}", f"_bits_{side}"), side)
+    spokes = spokes.where(possible("_size_a", "_bits_a", "_size_b", "_bits_b"))
+    links = stored(_linked(stored(spokes.select("a", "b", "_size_a", "_size_b"), "pivot-pairs"), shingles, percent), "similar-pairs")
+    labels = connected_components(links)
+
+    # What the pivots left unconnected: sets of one tile in different components. With two
+    # members, the pivot was all there is to compare.
     named = tiles.select("_tile", "_set").join(labels.withColumnRenamed("node", "_set"), "_set", "left")
     named = named.withColumn("component", F.coalesce("component", "_set"))
-    apart = named.groupBy("_tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    rest = stored(named.join(apart.select("_tile"), "_tile", "left_semi").join(facts.select("_set", "_size", "_bits"), "_set"), "unconnected-tiles")
-    a, b = (rest.select("_tile", *[F.col(c).alias(n + s) for c, n in (("_set", ""), ("component", "_in_"), ("_size", "_size_"), ("_bits", "_bits_"))]) for s in "ab")
-    close = (F.col("_size_a") * 100 >= F.col("_size_b") * percent) & (F.col("_size_b") * 100 >= F.col("_size_a") * percent)
-    crossing = a.join(b, (a["_tile"] == b["_tile"]) & (F.col("a") < F.col("b")) & (F.col("_in_a") != F.col("_in_b")) & close & possible)
-    crossing = crossing.select("a", "b", "_size_a", "_size_b").distinct().join(spokes.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    apart = named.groupBy("_tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_n"))
+    apart = apart.where("_low < _high and _n > 2").select("_tile", F.ceil(F.col("_n") / BLOCK_SETS).cast("int").alias("_parts"))
+    rest = stored(named.join(apart, "_tile"), "unconnected-tiles")
+    all_tiles = rest.groupBy("_set").agg(F.collect_list("_tile").alias("_tiles"))
+    blocks = rest.withColumn("_part", F.pmod(F.xxhash64("_set"), F.col("_parts")).cast("int"))
+    blocks = blocks.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    blocks = blocks.select("_tile", F.least("_part", "_with").alias("_i"), F.greatest("_part", "_with").alias("_j"), "_part", "_set", "component")
+    blocks = blocks.join(facts.join(all_tiles, "_set"), "_set").repartition("_tile", "_i", "_j").sortWithinPartitions("_tile", "_i", "_j")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _groups(batches, ["_tile", "_i", "_j"]):
+            tile, part, own, component, size = (rows[c].to_numpy() for c in ("_tile", "_part", "_set", "component", "_size"))
+            across, bits, listed, found = (rows["_i"] != rows["_j"]).to_numpy(), _bitmaps(rows["_bits"]), rows["_tiles"].to_numpy(), []
+            block = rows[["_tile", "_i", "_j"]].to_numpy()
+            ends = np.append(np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1, len(rows))
+            end_of = np.repeat(ends, np.diff(ends, prepend=0))
+            for a in range(len(rows)):
+                b = np.arange(a + 1, end_of[a])
+                b = b[(component[b] != component[a]) & (~across[b] | (part[b] != part[a]))]
+                b = b[_possible(size[a], bits[a], size[b], bits[b], percent)] if len(b) else b
+                # A pair counts in the first tile that both are in.
+                found += [(own[a], own[x], size[a], size[x]) for x in b if np.intersect1d(listed[a], listed[x])[0] == tile[a]]
+            yield pd.DataFrame(found, columns=["a", "b", "_size_a", "_size_b"], dtype="int64")
+
+    crossing = stored(blocks.mapInPandas(compare, "a long, b long, _size_a long, _size_b long"), "crossing-pairs")
     more = stored(_linked(crossing, shingles, percent), "more-similar-pairs")
     if not more.isEmpty():
-        labels = stored(connected_components(links.unionByName(more)), "similar-sets")
+        labels = connected_components(links.unionByName(more))
 
     labelled = sets.select("_set", "_digest", "_least").join(labels.withColumnRenamed("node", "_set"), "_set", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "_set"))
