@@ -27,7 +27,8 @@ def truncate_whole(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Instant of a purchase date written as 'YYYY-MM-DD' (midnight UTC),
-    'YYYY-MM-DD HH:MM:SS' (UTC) or an ISO date-time with an offset.
+    'YYYY-MM-DD HH:MM:SS' (UTC) or an ISO date-time with an offset, with or without a
+    fraction of a second.
 
     Texts without an offset get an explicit '+0000', so the result does not depend on
     the session time zone. Any other form gives NULL.
@@ -36,7 +37,7 @@ def parse_timestamp(text: Column) -> Column:
     return F.coalesce(
         F.try_to_timestamp(utc, F.lit("yyyy-MM-dd Z")),
         F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ss Z")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
     )
 
 
@@ -92,7 +93,8 @@ def json_fields(body: Column, fields: list[str]) -> Column:
             if isinstance(v, Number):
                 return str(v), "number"
             if isinstance(v, str):
-                return v, "string"
+                # Half a surrogate pair is no character; it becomes a replacement mark.
+                return v.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), "string"
             return _json.dumps(v), "other"
 
         docs = [decode(b) for b in bodies]
@@ -103,4 +105,5 @@ def json_fields(body: Column, fields: list[str]) -> Column:
             cols[f + "__kind"] = [p[1] for p in pairs]
         return _pd.DataFrame({f: cols[f] for f in [*names, *[n + "__kind" for n in names]]})
 
-    return extract(body)
+    # Marked as changing from call to call, so that Spark doesn't repeat it in a filter.
+    return extract.asNondeterministic()(body)

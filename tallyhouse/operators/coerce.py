@@ -67,13 +67,9 @@ def coerce_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's parallelism when its scan has fewer splits than
-    cores (a few large files), so that Python parsing uses every core. Inputs that
-    already have enough splits are left alone."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    """``df`` dealt evenly to the session's shuffle partitions: a few large files would
+    otherwise leave the parsing of documents to a few cores."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def document_fields(docs: DataFrame) -> DataFrame:
@@ -109,8 +105,8 @@ def coerce_documents(docs: DataFrame) -> DataFrame:
             bad[f] = absent if f in REQUIRED_TEXT else missing
         elif f in DOCUMENT_INTEGER_FIELDS:
             whole = truncate_whole(text)
-            typed[f] = whole.cast("int") if f == "purchase_hour" else whole.cast(DECIMAL)
-            bad[f] = absent | whole.isNull()
+            typed[f] = whole.try_cast("int") if f == "purchase_hour" else whole.try_cast(DECIMAL)
+            bad[f] = absent | typed[f].isNull()
         elif f in DECIMAL_FIELDS:
             typed[f] = F.when(~absent, parse_decimal(text))
             bad[f] = missing | (~absent & typed[f].isNull())

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.rules import first_broken_rule
-from tallyhouse.operators.joins import small_side
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, REJECTED, SALES_FIELDS
 
 
@@ -90,17 +89,15 @@ def key_violations(tables: dict[str, tuple[DataFrame, Sequence[str], Sequence[st
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_rows(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]], check_sizes: bool = True) -> DataFrame:
+def orphan_rows(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """(transaction_id, missing) for each fact and foreign key without a parent row.
-    ``parents`` maps a label to (dimension, key column). A NULL key is an orphan.
-    With ``check_sizes`` off, no row count is taken up front and adaptive execution
-    picks the join from the measured sizes."""
+    ``parents`` maps a label to (dimension, key column). A NULL key is an orphan."""
     parts = []
     for label, (dim, key) in parents.items():
         keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
         parts.append(
             fact.select("transaction_id", key)
-            .join(small_side(keys) if check_sizes else keys, on=key, how="left_anti")
+            .join(keys, on=key, how="left_anti")
             .select("transaction_id", F.lit(label).alias("missing"))
         )
     return reduce(DataFrame.unionByName, parts)
@@ -123,7 +120,7 @@ def category_conflicts(raw: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Raw rows whose product category differs from the dimension's."""
     d = dim_product.select("product_id", F.col("product_category").alias("dim_category"))
     joined = raw.select("transaction_id", "product_id", F.col("product_category").alias("raw_category")).join(
-        small_side(d), on="product_id", how="inner"
+        d, on="product_id", how="inner"
     )
     return joined.where(~F.col("raw_category").eqNullSafe(F.col("dim_category")))
 

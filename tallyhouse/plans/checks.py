@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import small_side
 from tallyhouse.operators.quality import key_violations, orphan_rows
 from tallyhouse.schemas import SALES_FIELDS
 
@@ -68,11 +67,11 @@ def reconciliation(
         counted("raw_rejected_overlap", raw.select("transaction_id").join(rejected_ids, "transaction_id", "left_semi")),
         counted("fact_orphans", fact_orphans(fact, dim_customer, dim_product, dim_payment)),
         counted("key_violations", warehouse_key_violations(raw, rejected, dim_customer, dim_product, dim_payment, fact)),
-        counted("mart_revenue", fact.select("product_id").join(small_side(product_ids), "product_id", "left_anti")),
+        counted("mart_revenue", fact.select("product_id").join(product_ids, "product_id", "left_anti")),
         counted(
             "raw_not_loaded",
             raw.select("transaction_id", "payment_method")
-            .join(small_side(names), "payment_method", "left_semi")
+            .join(names, "payment_method", "left_semi")
             .join(fact.select("transaction_id"), "transaction_id", "left_anti"),
         ),
     ]

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.scalars import discount_type, exact_double, utc_day
-from tallyhouse.operators.joins import small_side, with_category
+from tallyhouse.operators.joins import with_category
 from tallyhouse.operators.keyed import global_row_number
 from tallyhouse.operators.quality import classify_rejects
 
 
 def _with_customer(fact: DataFrame, dim_customer: DataFrame, attribute: str) -> DataFrame:
     return fact.select("customer_id", "purchase_amount").join(
-        small_side(dim_customer.select("customer_id", attribute)), on="customer_id", how="inner"
+        dim_customer.select("customer_id", attribute), on="customer_id", how="inner"
     )
 
 
@@ -126,7 +126,7 @@ def campaign_effectiveness(fact: DataFrame) -> DataFrame:
         "transactions",
         (F.col("_exact").cast("double") / F.col("transactions")).alias("average_order_value"),
         "active_days",
-        (F.col("_exact").cast("double") / F.col("active_days")).alias("revenue_per_active_day"),
+        F.try_divide(F.col("_exact").cast("double"), F.col("active_days")).alias("revenue_per_active_day"),
     )
 
 

@@ -48,6 +48,10 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Quotes within a cell are doubled, and a quoted cell may hold line breaks. So one task
+    # reads a file whole; uploaded objects are small.
+    "escape": '"',
+    "multiLine": "true",
     "mode": "PERMISSIVE",
     "pathGlobFilter": "*.csv",
 }

@@ -142,3 +142,40 @@ def test_approximate_distinct_customers_within_bounds(spark):
     errors = [abs(approx[k] - n) / n for k, n in exact.items()]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_csv_cells_survive_a_round_trip(spark, tmp_path):
+    """Cells with quotes, commas, backslashes and line breaks, made up for the test."""
+    import csv
+
+    from tallyhouse.schemas import SALES_FIELDS, SALES_TEXT
+    from tallyhouse.sources.csv_drop import read_csv_drop
+    from tallyhouse.sources.export import csv_file_report, write_csv_chunks
+
+    cells = ['5" pipe', "a,b", "back\\slash", "two\nlines", ' "padded" ', "plain"]
+    rows = [tuple([c] * len(SALES_FIELDS)) for c in cells]
+    empty_first = spark.createDataFrame([], SALES_TEXT).repartition(1).union(spark.createDataFrame(rows, SALES_TEXT).coalesce(1))
+    path = str(tmp_path / "out")
+    write_csv_chunks(empty_first, path, rows_per_file=4)
+    assert sorted(r.city for r in read_csv_drop(spark, path).collect()) == sorted(cells)
+    standard = [row["city"] for f in (tmp_path / "out").glob("*.csv") for row in csv.DictReader(f.open(newline=""))]
+    assert sorted(standard) == sorted(cells)
+    report = csv_file_report(spark, path).collect()
+    assert sorted(r.data_lines for r in report) == [2, 4] and all(r.header_ok for r in report)
+
+
+def test_documents_out_of_range_are_malformed(spark):
+    """Values no purchase has, made up for the test."""
+    import datetime as dt
+
+    from tallyhouse.operators.coerce import coerce_documents
+    from tests.helpers import doc_rows_from_dicts
+
+    good = {f: "1" for f in ("original_price", "final_price", "purchase_amount")} | {f: 1 for f in ("discount_pct", "quantity", "purchase_hour", "is_weekend", "is_black_friday")}
+    text = ("transaction_id", "customer_id", "age_group", "gender", "city", "customer_segment", "product_id", "product_category", "payment_method")
+    good |= {f: "x" for f in text} | {"purchase_date": "2025-11-28T09:05:09.123-05:00"}
+    cases = {"ok": {}, "quantity": {"quantity": 10**15}, "purchase_hour": {"purchase_hour": 99999999999}, "half": {"city": "\ud83d"}}
+    at = dt.datetime(2025, 12, 1)
+    got = {r.doc_oid: r for r in coerce_documents(doc_rows_from_dicts(spark, [(k, at, good | v) for k, v in cases.items()])).collect()}
+    assert {k: r.bad_field for k, r in got.items()} == {"ok": None, "quantity": "quantity", "purchase_hour": "purchase_hour", "half": None}
+    assert got["half"].city == "\ufffd"
