@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large table that only the ``with`` block reads: its folder
+    is deleted at the end. What is still needed then must have been stored."""
+    spark, path = df.sparkSession, new_run_folder(df.sparkSession, label)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def fold_ascii(text: Column) -> Column:
     """A-Z lower-cased; every other character stays as it is."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())

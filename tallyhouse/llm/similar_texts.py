@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.shared import stored
+from tallyhouse.llm.shared import stored, stored_for_now
 from tallyhouse.llm.shingles import mix, shingle_set, word_hashes
 
 BITMAP_WORDS = 32
@@ -176,17 +176,19 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("_text"))
     described = texts.mapInPandas(describe, f"key {kind}, _text long, _size long, _digest binary, _tiles array<long>")
-    rows = stored(described, "text-shingles")
-
-    # One row for equal sets, with a short number of its own.
-    sets = rows.where("_digest is not null").groupBy("_digest")
-    sets = sets.agg(F.min("key").alias("_least"), F.min(F.struct("_text", "_size", "_tiles")).alias("_one"))
-    sets = stored(sets.select(F.monotonically_increasing_id().alias("_set"), "_digest", "_least", "_one.*"), "shingle-sets")
-
-    # Dealt by tile once, for the count and the join.
-    members = sets.select(F.explode("_tiles").alias("_tile"), "_set").repartition("_tile")
-    shared = members.groupBy("_tile").agg(F.min("_set").alias("_pivot"), F.max("_set").alias("_last")).where("_pivot < _last")
-    tiles = stored(members.join(shared.drop("_last"), "_tile"), "tile-members")
+    described = described.withColumn("_set", F.monotonically_increasing_id())
+    with stored_for_now(described, "text-shingles") as found:
+        # One row for equal sets, named by one of their texts.
+        sets = found.where("_digest is not null").groupBy("_digest")
+        sets = sets.agg(F.min("key").alias("_least"), F.min(F.struct("_set", "_text")).alias("_one"))
+        sets = stored(sets.select("_digest", "_least", "_one.*"), "shingle-sets")
+
+        # Dealt by tile once, for the count and the join.
+        members = found.select("_set", "_tiles").join(sets.select("_set"), "_set")
+        members = members.select(F.explode("_tiles").alias("_tile"), "_set").repartition("_tile")
+        shared = members.groupBy("_tile").agg(F.min("_set").alias("_pivot"), F.max("_set").alias("_last")).where("_pivot < _last")
+        tiles = stored(members.join(shared.drop("_last"), "_tile"), "tile-members")
+        rows = stored(found.select("key", "_size", "_digest"), "text-sizes")
     involved = sets.select("_set", "_text").join(tiles.select("_set").distinct(), "_set")
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
