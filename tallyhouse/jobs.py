@@ -9,8 +9,6 @@ given tables, which are never modified, and return what they wrote, read back.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,8 @@ from tallyhouse.operators.quality import (
 )
 from tallyhouse.plans import checks, marts, reports, star
 from tallyhouse.plans.ingest import Batch, csv_batch, document_batch, ingest, load_log
-from tallyhouse.plans.warehouse import full_run, replay_daily, table_counts
+from tallyhouse.plans.replay import replay_daily
+from tallyhouse.plans.warehouse import full_run, table_counts
 from tallyhouse.schemas import SALES_FIELDS
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources.csv_drop import csv_lines, unconsumed_objects
@@ -75,13 +74,7 @@ def malformed_source_rows(spark: SparkSession, folder: str) -> DataFrame:
         csv=coerce_csv_lines(csv_lines(_src(spark, folder, "drop_rows")).drop("landed_at")),
         docs=coerce_documents(_src(spark, folder, "doc_rows").select("doc_oid", "exported_at", "body")),
     )
-    return batch.set_aside(spark_now()).drop("set_aside_at")
-
-
-def spark_now():
-    from tallyhouse.plans.ingest import utc_now
-
-    return utc_now()
+    return batch.set_aside()
 
 
 def unconsumed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +373,3 @@ def csv_chunk_export(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "csv-export") + "/files"
     write_csv_chunks(_src(spark, folder, "drop_rows"), out, rows_per_file=2000)
     return csv_file_report(spark, out)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

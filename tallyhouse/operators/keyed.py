@@ -120,16 +120,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
 
 def assign_surrogate_keys(
-    dim: DataFrame, new_members: DataFrame, natural_key: str, id_col: str
+    dim: DataFrame, new_members: DataFrame, natural_key: str, id_col: str, after: str | None = None
 ) -> DataFrame:
     """Ids for unseen natural keys: consecutive from the largest existing id + 1 (1 for
     an empty dimension), in ascending byte order of the key. Existing ids never change.
+    With ``after``, members are ordered by that column first, and it is returned too.
     """
+    columns = [after, natural_key] if after else [natural_key]
     start = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_start"))
-    keys = new_members.select(natural_key)
-    numbered = global_row_number(keys, [F.col(natural_key).asc()], "_n")
+    numbered = global_row_number(new_members.select(*columns), [F.col(c).asc() for c in columns], "_n")
     return numbered.crossJoin(F.broadcast(start)).select(
-        (F.col("_start") + F.col("_n")).cast("long").alias(id_col), F.col(natural_key)
+        (F.col("_start") + F.col("_n")).cast("long").alias(id_col), *columns
     )
 
 

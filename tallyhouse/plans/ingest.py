@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tallyhouse.operators.coerce import coerce_csv_lines, coerce_documents, malformed, well_formed
 from tallyhouse.operators.keyed import arrival, upsert
 from tallyhouse.operators.quality import new_rejects, purge_rejected, with_reason
-from tallyhouse.schemas import RAW, SALES_FIELDS
+from tallyhouse.schemas import SALES_FIELDS
 from tallyhouse.sources.csv_drop import unconsumed_lines
 from tallyhouse.sources.tables import TableStore
 
@@ -37,7 +37,7 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _instant(at: dt.datetime) -> F.Column:
+def instant(at: dt.datetime) -> F.Column:
     return F.lit(at.replace(tzinfo=dt.timezone.utc)).cast(T.TimestampType())
 
 
@@ -48,19 +48,19 @@ class Batch:
     csv: DataFrame | None = None
     docs: DataFrame | None = None
 
-    def arrivals(self) -> DataFrame | None:
-        """Well-formed rows as raw columns plus their ``_arrival`` order."""
+    def arrivals(self, *extra: str) -> DataFrame | None:
+        """Well-formed rows as raw columns and ``extra`` ones plus their ``_arrival`` order."""
         parts = []
         if self.csv is not None:
             parts.append(
                 well_formed(self.csv).select(
-                    *SALES_FIELDS, arrival(CSV_RANK, name=F.col("object_key"), line=F.col("line_no")).alias("_arrival")
+                    *SALES_FIELDS, *extra, arrival(CSV_RANK, name=F.col("object_key"), line=F.col("line_no")).alias("_arrival")
                 )
             )
         if self.docs is not None:
             parts.append(
                 well_formed(self.docs).select(
-                    *SALES_FIELDS, arrival(DOCUMENT_RANK, at=F.col("exported_at"), name=F.col("doc_oid")).alias("_arrival")
+                    *SALES_FIELDS, *extra, arrival(DOCUMENT_RANK, at=F.col("exported_at"), name=F.col("doc_oid")).alias("_arrival")
                 )
             )
         if not parts:
@@ -70,8 +70,9 @@ class Batch:
             out = out.unionByName(p)
         return out
 
-    def set_aside(self, at: dt.datetime) -> DataFrame | None:
-        """Malformed rows: source, locator, transaction id as given and first bad field."""
+    def set_aside(self, *extra: str) -> DataFrame | None:
+        """Malformed rows: source, locator, transaction id as given, first bad field and
+        ``extra`` columns."""
         parts = []
         if self.csv is not None:
             parts.append(
@@ -80,6 +81,7 @@ class Batch:
                     F.concat_ws(":", F.col("object_key"), F.col("line_no").cast("string")).alias("locator"),
                     "transaction_id",
                     F.col("bad_field").alias("field"),
+                    *extra,
                 )
             )
         if self.docs is not None:
@@ -89,6 +91,7 @@ class Batch:
                     F.col("doc_oid").alias("locator"),
                     "transaction_id",
                     F.col("bad_field").alias("field"),
+                    *extra,
                 )
             )
         if not parts:
@@ -96,7 +99,7 @@ class Batch:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.withColumn("set_aside_at", _instant(at))
+        return out
 
 
 def csv_batch(drop_rows: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -167,8 +170,10 @@ def ingest(
     doc_rows: DataFrame | None = None,
     validate: bool = True,
     load_time: dt.datetime | None = None,
+    record: bool = True,
 ) -> Batch:
-    """Load one batch into ``store`` and return it.
+    """Load one batch into ``store`` and return it. Without ``record``, the caller writes
+    the ledgers (:func:`record_consumed`) once its own steps are done.
 
     With ``validate``, merged rows that break a rule and were never rejected are
     appended to ``rejected`` with their reason and ``load_time``, and raw keeps only
@@ -192,10 +197,13 @@ def ingest(
         store.replace("raw", purge_rejected(clean, rejected), sort_by=["transaction_id"])
     else:
         store.replace("raw", merged, sort_by=["transaction_id"])
-    aside = batch.set_aside(at)
+    aside = batch.set_aside()
     if aside is not None:
-        store.append("malformed", aside)
-    record_consumed(store, batch, at)
+        # A batch that is run again after a stop adds no row twice.
+        aside = aside.join(store.read("malformed").select("source", "locator"), ["source", "locator"], "left_anti")
+        store.append("malformed", aside.withColumn("set_aside_at", instant(at)))
+    if record:
+        record_consumed(store, batch, at)
     release(batch.csv, batch.docs, reasoned)
     return batch
 
@@ -206,11 +214,7 @@ def record_consumed(store: TableStore, batch: Batch, at: dt.datetime) -> None:
         objects = batch.csv.groupBy("object_key").agg(F.count(F.lit(1)).alias("row_count"))
         store.append(
             "load_ledger",
-            objects.select("object_key", F.lit("csv").alias("source"), _instant(at).alias("loaded_at"), "row_count"),
+            objects.select("object_key", F.lit("csv").alias("source"), instant(at).alias("loaded_at"), "row_count"),
         )
     if batch.docs is not None:
-        store.append("doc_ledger", batch.docs.select("doc_oid", "exported_at", _instant(at).alias("loaded_at")))
-
-
-def empty_raw(spark) -> DataFrame:
-    return spark.createDataFrame([], RAW)
+        store.append("doc_ledger", batch.docs.select("doc_oid", "exported_at", instant(at).alias("loaded_at")))

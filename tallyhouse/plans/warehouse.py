@@ -1,5 +1,4 @@
-"""Whole-warehouse runs: one pass from sources to marts, daily replays and resumable
-CSV loads."""
+"""Whole-warehouse runs: one pass from sources to marts, and resumable CSV loads."""
 
 from __future__ import annotations
 
@@ -9,11 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import utc_day
-from tallyhouse.plans.ingest import ingest
+from tallyhouse.plans.ingest import ingest, record_consumed, utc_now
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.star import load_star
-from tallyhouse.sources.csv_drop import unconsumed_lines, unconsumed_objects
+from tallyhouse.sources.csv_drop import unconsumed_objects
 from tallyhouse.sources.tables import TableStore
 
 # Tables a full run writes, in report order.
@@ -32,14 +30,17 @@ WRITTEN_TABLES = [
 
 
 def full_run(store: TableStore, drop_rows: DataFrame | None, doc_rows: DataFrame | None, load_time: dt.datetime | None = None) -> None:
-    """Ingest, validate and purge; load the star schema; refresh the three marts.
+    """Ingest, validate and purge; load the star schema; refresh the three marts; record
+    what was loaded.
 
     Running it again on its own output changes no table: loaded objects and documents
     are in the ledgers, and every write is idempotent by key.
     """
-    ingest(store, drop_rows=drop_rows, doc_rows=doc_rows, validate=True, load_time=load_time)
+    at = load_time or utc_now()
+    batch = ingest(store, drop_rows=drop_rows, doc_rows=doc_rows, validate=True, load_time=at, record=False)
     load_star(store, report=False)
     refresh_marts(store)
+    record_consumed(store, batch, at)
 
 
 def table_counts(store: TableStore, tables: list[str] = WRITTEN_TABLES) -> DataFrame:
@@ -51,28 +52,6 @@ def table_counts(store: TableStore, tables: list[str] = WRITTEN_TABLES) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def replay_daily(store: TableStore, drop_rows: DataFrame, doc_rows: DataFrame) -> list[dt.date]:
-    """Replay the sources as daily batches, in landing order.
-
-    Batch d holds the unloaded CSV objects that landed on UTC day d and the documents
-    exported on day d; each batch is ingested (CSV before documents) and the star
-    schema loaded on the state the previous day left. Each day depends on the one
-    before, so days run one after another; the list of days is the only thing
-    brought to the driver. Returns the days replayed.
-    """
-    pending = unconsumed_lines(drop_rows, store.read("load_ledger"))
-    landed = pending.select(utc_day(F.col("landed_at")).alias("day"))
-    exported = doc_rows.select(utc_day(F.col("exported_at")).alias("day"))
-    # Days whose batch is empty would change nothing, so only days with rows run.
-    days = sorted(r.day for r in landed.unionByName(exported).distinct().collect())
-    for day in days:
-        day_drop = drop_rows.where(utc_day(F.col("landed_at")) == F.lit(day))
-        day_docs = doc_rows.where(utc_day(F.col("exported_at")) == F.lit(day))
-        ingest(store, drop_rows=day_drop, doc_rows=day_docs, validate=True)
-        load_star(store, report=False)
-    return days
-
-
 def load_csv_objects(
     store: TableStore,
     drop_rows: DataFrame,

@@ -31,16 +31,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write was finished, found by one listing of markers."""
     fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
+    markers = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "*/_SUCCESS"))
+    return [m.getPath().toString().rsplit("/", 1)[0] for m in markers or []]
 
 
 class TableStore:
@@ -54,10 +49,9 @@ class TableStore:
 
     def _segments(self, name: str) -> list[Segment]:
         out = []
-        for folder in list_folders(self.spark, f"{self.root}/{name}"):
-            base = folder.rstrip("/").rsplit("/", 1)[-1]
-            seq, _, kind = base.partition("-")
-            if seq.isdigit() and kind in ("snapshot", "append") and path_exists(self.spark, folder + "/_SUCCESS"):
+        for folder in committed_folders(self.spark, f"{self.root}/{name}"):
+            seq, _, kind = folder.rsplit("/", 1)[-1].partition("-")
+            if seq.isdigit() and kind in ("snapshot", "append"):
                 out.append(Segment(int(seq), kind, folder))
         return sorted(out, key=lambda s: s.seq)
 
