@@ -11,9 +11,9 @@ pairs:
   above, by counting bits.
 * Exact check. The remaining pairs intersect their sorted shingle arrays.
 
-Equal sets are joined into one first. In a tile, sets are compared with one pivot; only
+A set is named by 64 bits of its digest, so equal sets are one. In a tile, sets are compared with one pivot; only
 sets of tiles that this leaves unconnected are then compared with each other, in blocks
-of bounded size and each pair in one tile only.
+of bounded size.
 """
 
 from __future__ import annotations
@@ -77,6 +77,11 @@ class Bands:
         return np.concatenate(found)
 
 
+def _name(shingles: np.ndarray) -> int | None:
+    """The name of a set, from its content; None for an empty one."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), signed=True) if len(shingles) else None
+
+
 def _bitmap(shingles: np.ndarray) -> bytes:
     bits = np.zeros(64 * BITMAP_WORDS, dtype=np.uint8)
     bits[shingles % np.uint64(len(bits))] = 1
@@ -113,23 +118,23 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         yield held
 
 
-def _only_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``texts`` without most of those whose ``_text`` hash is not in ``wanted``, so that a
-    join with ``wanted`` moves fewer texts. The filter is a bitmap of 8 MB, whatever the
+def _only_wanted(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """``rows`` without most of those whose hash ``name`` is not in ``wanted``, so that a
+    join with ``wanted`` moves fewer rows. The filter is a bitmap of 8 MB, whatever the
     size of the tables; the more it holds, the more others it lets through."""
-    bit = F.pmod("_text", F.lit(FILTER_BITS))
+    bit = F.pmod(name, F.lit(FILTER_BITS))
     words = wanted.select(F.floor(bit / 64).alias("at"), (bit % 64).cast("int").alias("bit"))
     words = words.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
     bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     bits[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     @F.pandas_udf(BooleanType())
     def held(column: pd.Series) -> pd.Series:
         at = column.to_numpy() % FILTER_BITS
         return pd.Series((shared.value[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1)
 
-    return texts.where(held("_text"))
+    return rows.where(held(name))
 
 
 def _similar(shared: Column, percent: int) -> Column:
@@ -143,8 +148,9 @@ def _intersection(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, sizes) whose shingle arrays overlap enough."""
-    ours = shingles.select(F.col("_set").alias("a"), F.col("_shingles").alias("_of_a"))
-    theirs = shingles.select(F.col("_set").alias("b"), F.col("_shingles").alias("_of_b"))
+    lists = shingles.select("_set", "_shingles")
+    ours = _only_wanted(lists, pairs.select(F.col("a").alias("_set")), "_set").toDF("a", "_of_a")
+    theirs = _only_wanted(lists, pairs.select(F.col("b").alias("_set")), "_set").toDF("b", "_of_b")
     both = pairs.select("a", "b", "_size_a", "_size_b").join(ours, "a").join(theirs, "b")
     return both.where(_similar(_intersection("_of_a", "_of_b"), percent)).select("a", "b")
 
@@ -161,34 +167,33 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     bands = Bands(percent)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Only the first of a task's equal sets lists its tiles, so copies don't crowd them.
+        seen: set[int] = set()
         for batch in batches:
-            sets = [shingle_set(w, words) for w in word_hashes(list(batch["text"]))]
-            yield pd.DataFrame(
-                {
-                    "key": batch["key"],
-                    "_text": batch["_text"],
-                    "_size": [len(s) for s in sets],
-                    "_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                    "_tiles": [bands.tiles(s).view(np.int64) for s in sets],
-                }
-            )
+            sizes, names, tiles = [], [], []
+            for found in word_hashes(list(batch["text"])):
+                shingles = shingle_set(found, words)
+                name = _name(shingles)
+                sizes.append(len(shingles))
+                names.append(name)
+                tiles.append(None if name in seen else bands.tiles(shingles).view(np.int64))
+                seen.add(name)
+            names = pd.array(names, dtype="Int64")
+            yield pd.DataFrame({"key": batch["key"], "_text": batch["_text"], "_size": sizes, "_set": names, "_tiles": tiles})
 
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("_text"))
-    described = texts.mapInPandas(describe, f"key {kind}, _text long, _size long, _digest binary, _tiles array<long>")
-    described = described.withColumn("_set", F.monotonically_increasing_id())
+    described = texts.mapInPandas(describe, f"key {kind}, _text long, _size long, _set long, _tiles array<long>")
     with stored_for_now(described, "text-shingles") as found:
-        # One row for equal sets, named by one of their texts.
-        sets = found.where("_digest is not null").groupBy("_digest")
-        sets = sets.agg(F.min("key").alias("_least"), F.min(F.struct("_set", "_text")).alias("_one"))
-        sets = stored(sets.select("_digest", "_least", "_one.*"), "shingle-sets")
-
-        # Dealt by tile once, for the count and the join.
-        members = found.select("_set", "_tiles").join(sets.select("_set"), "_set")
-        members = members.select(F.explode("_tiles").alias("_tile"), "_set").repartition("_tile")
+        # One row for equal sets, with one of their texts.
+        sets = found.where("_set is not null").groupBy("_set").agg(F.min("key").alias("_least"), F.min("_text").alias("_text"))
+        sets = stored(sets, "shingle-sets")
+
+        # Dealt by tile once, for the count, the join and dropping repeats.
+        members = found.select(F.explode("_tiles").alias("_tile"), "_set").repartition("_tile")
         shared = members.groupBy("_tile").agg(F.min("_set").alias("_pivot"), F.max("_set").alias("_last")).where("_pivot < _last")
-        tiles = stored(members.join(shared.drop("_last"), "_tile"), "tile-members")
-        rows = stored(found.select("key", "_size", "_digest"), "text-sizes")
+        tiles = stored(members.join(shared.drop("_last"), "_tile").distinct(), "tile-members")
+        rows = stored(found.select("key", "_size", "_set"), "text-sizes")
     involved = sets.select("_set", "_text").join(tiles.select("_set").distinct(), "_set")
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,7 +203,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
             yield pd.DataFrame({"_set": batch["_set"], "_size": sizes, "_bits": bits, "_shingles": [s.view(np.int64) for s in found]})
 
     involved = stored(involved, "tile-sets")
-    again = _only_wanted(texts.select("_text", "text"), involved).join(involved, "_text").groupBy("_set").agg(F.min("text").alias("text"))
+    # Copies are joined into one before texts move; the join then finds them in place.
+    again = _only_wanted(texts.select("_text", "text"), involved, "_text").groupBy("_text").agg(F.min("text").alias("text")).join(involved, "_text")
     shingles = stored(again.mapInPandas(list_shingles, "_set long, _size long, _bits binary, _shingles array<long>"), "tile-set-shingles")
     facts = shingles.select("_set", "_size", "_bits")
 
@@ -220,16 +226,15 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     apart = named.groupBy("_tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_n"))
     apart = apart.where("_low < _high and _n > 2").select("_tile", F.ceil(F.col("_n") / BLOCK_SETS).cast("int").alias("_parts"))
     rest = stored(named.join(apart, "_tile"), "unconnected-tiles")
-    all_tiles = rest.groupBy("_set").agg(F.collect_list("_tile").alias("_tiles"))
     blocks = rest.withColumn("_part", F.pmod(F.xxhash64("_set"), F.col("_parts")).cast("int"))
     blocks = blocks.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     blocks = blocks.select("_tile", F.least("_part", "_with").alias("_i"), F.greatest("_part", "_with").alias("_j"), "_part", "_set", "component")
-    blocks = blocks.join(facts.join(all_tiles, "_set"), "_set").repartition("_tile", "_i", "_j").sortWithinPartitions("_tile", "_i", "_j")
+    blocks = blocks.join(_only_wanted(facts, rest, "_set"), "_set").repartition("_tile", "_i", "_j").sortWithinPartitions("_tile", "_i", "_j")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _groups(batches, ["_tile", "_i", "_j"]):
-            tile, part, own, component, size = (rows[c].to_numpy() for c in ("_tile", "_part", "_set", "component", "_size"))
-            across, bits, listed, found = (rows["_i"] != rows["_j"]).to_numpy(), _bitmaps(rows["_bits"]), rows["_tiles"].to_numpy(), []
+            part, own, component, size = (rows[c].to_numpy() for c in ("_part", "_set", "component", "_size"))
+            across, bits, found = (rows["_i"] != rows["_j"]).to_numpy(), _bitmaps(rows["_bits"]), [np.zeros((0, 4), dtype=np.int64)]
             block = rows[["_tile", "_i", "_j"]].to_numpy()
             ends = np.append(np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1, len(rows))
             end_of = np.repeat(ends, np.diff(ends, prepend=0))
@@ -237,21 +242,23 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                 b = np.arange(a + 1, end_of[a])
                 b = b[(component[b] != component[a]) & (~across[b] | (part[b] != part[a]))]
                 b = b[_possible(size[a], bits[a], size[b], bits[b], percent)] if len(b) else b
-                # A pair counts in the first tile that both are in.
-                found += [(own[a], own[x], size[a], size[x]) for x in b if np.intersect1d(listed[a], listed[x])[0] == tile[a]]
-            yield pd.DataFrame(found, columns=["a", "b", "_size_a", "_size_b"], dtype="int64")
+                if len(b):
+                    low = own[a] < own[b]
+                    ends_of = (own[a], own[b], size[a], size[b])
+                    found.append(np.column_stack([np.where(low, ends_of[i], ends_of[i ^ 1]) for i in range(4)]))
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "_size_a", "_size_b"])
 
-    crossing = stored(blocks.mapInPandas(compare, "a long, b long, _size_a long, _size_b long"), "crossing-pairs")
+    crossing = stored(blocks.mapInPandas(compare, "a long, b long, _size_a long, _size_b long").distinct(), "crossing-pairs")
     more = stored(_linked(crossing, shingles, percent), "more-similar-pairs")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
-    labelled = sets.select("_set", "_digest", "_least").join(labels.withColumnRenamed("node", "_set"), "_set", "left")
+    labelled = sets.select("_set", "_least").join(labels.withColumnRenamed("node", "_set"), "_set", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "_set"))
     least = labelled.groupBy("component").agg(F.min("_least").alias("component_id"))
-    named = labelled.join(least, "component").select("_digest", "component_id")
-    empty = rows.where("_digest is null").select(F.col("key").alias(key), F.col("_size").alias("n_shingles"), F.col("key").alias("component_id"))
-    full = rows.where("_digest is not null").join(named, "_digest")
+    named = labelled.join(least, "component").select("_set", "component_id")
+    empty = rows.where("_set is null").select(F.col("key").alias(key), F.col("_size").alias("n_shingles"), F.col("key").alias("component_id"))
+    full = rows.where("_set is not null").join(named, "_set")
     return full.select(F.col("key").alias(key), F.col("_size").alias("n_shingles"), "component_id").unionByName(empty)
 
 
