@@ -25,11 +25,11 @@ from tallyhouse.operators.quality import (
 from tallyhouse.plans import checks, marts, reports, star
 from tallyhouse.plans.ingest import Batch, csv_batch, document_batch, ingest, load_log
 from tallyhouse.plans.replay import replay_daily
-from tallyhouse.plans.warehouse import full_run, table_counts
-from tallyhouse.schemas import SALES_FIELDS
+from tallyhouse.plans.warehouse import create_tables, full_run, table_counts, table_layout
+from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, SALES_FIELDS
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources.csv_drop import csv_lines, unconsumed_objects
-from tallyhouse.sources.documents import read_document_export
+from tallyhouse.sources.documents import csv_to_documents, read_document_export, read_document_lines
 from tallyhouse.sources.export import csv_file_report, write_csv_chunks
 from tallyhouse.sources.tables import TableStore, read_source, seeds_from_folder
 
@@ -373,3 +373,44 @@ def csv_chunk_export(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "csv-export") + "/files"
     write_csv_chunks(_src(spark, folder, "drop_rows"), out, rows_per_file=2000)
     return csv_file_report(spark, out)
+
+
+def upload_csv_as_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV sales lines written as documents, read back and coerced as documents are."""
+    path = new_run_folder(spark, "document-upload")
+    csv_to_documents(csv_lines(_src(spark, folder, "drop_rows")), path)
+    return well_formed(coerce_documents(read_document_lines(spark, path))).select("doc_oid", *SALES_FIELDS)
+
+
+# The tables that other programs read.
+PUBLISHED_TABLES = [
+    "raw",
+    "rejected",
+    "dim_customer",
+    "dim_product",
+    "dim_payment_method",
+    "fact_sales",
+    "sales_performance",
+    "customer_profile",
+    "discount_effectiveness",
+]
+
+
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse that has only raw sales and payment methods gets its other tables,
+    empty; returns every table's columns and row count."""
+    seeds = {name: path for name, path in seeds_from_folder(folder).items() if name in ("raw", "dim_payment_method")}
+    store = TableStore(spark, new_run_folder(spark, "new-warehouse"), seeds)
+    create_tables(store, PUBLISHED_TABLES)
+    return table_layout(store, PUBLISHED_TABLES)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning customers and their revenue by month of first purchase."""
+    return reports.customer_retention(_src(spark, folder, "fact_sales"))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels in raw, after a batch load, that are spelled in several ways."""
+    raw = _validated_batch(spark, folder, "label-variants").read("raw")
+    return checks.label_variants(raw, [*CUSTOMER_ATTRIBUTES, "product_category", "payment_method"])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import key_violations, orphan_rows
@@ -97,3 +99,28 @@ def redelivery_conflicts(batch_versions: DataFrame, stored_versions: DataFrame)
         F.sum("_n").alias("_versions"),
     )
     return per_id.where(F.col("_versions") >= 2).select("transaction_id", "deliveries", "stored", "distinct_versions")
+
+
+def label_variants(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Labels of ``columns`` spelled in several ways, with the most frequent spelling.
+
+    Spellings are variants if they differ only in case, outer white space or composed
+    and decomposed letters. Only distinct spellings reach Python. NULLs are left out.
+    """
+
+    @F.pandas_udf("string")
+    def plain(labels: pd.Series) -> pd.Series:
+        return labels.map(lambda label: unicodedata.normalize("NFC", label).strip().lower())
+
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns]))
+    counts = rows.select(cells.alias("_cell")).select("_cell.*").where("spelling is not null")
+    counts = counts.groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("rows"))
+    variants = Window.partitionBy("column_name", "_label")
+    ranked = counts.withColumn("_label", plain("spelling")).select(
+        "column_name",
+        "spelling",
+        F.min(F.struct(-F.col("rows"), F.col("spelling").alias("spelling"))).over(variants)["spelling"].alias("preferred"),
+        "rows",
+        F.count(F.lit(1)).over(variants).alias("_spellings"),
+    )
+    return ranked.where("_spellings > 1").drop("_spellings")

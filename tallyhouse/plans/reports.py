@@ -156,3 +156,31 @@ def reason_counts(rows: DataFrame) -> DataFrame:
     return classify_rejects(rows).groupBy("rejection_reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("transaction_id").alias("transactions")
     )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """How many customers come back, and what they spend, by month of first purchase and
+    months since then; customers first seen with a campaign purchase form cohorts of
+    their own. Facts without a date are left out; days and months are UTC."""
+    day = utc_day(F.col("purchase_date"))
+    # The smallest pair is a customer's first day, with 0 if any purchase of it was a campaign one.
+    first = F.min(F.struct(day.alias("day"), F.when(F.col("is_black_friday") == F.lit(1), 0).otherwise(1).alias("plain")))
+    monthly = fact.where("purchase_date is not null").groupBy("customer_id", F.trunc(day, "month").alias("_month"))
+    monthly = monthly.agg(first.alias("_first"), F.sum("purchase_amount").alias("_exact"))
+    monthly = monthly.withColumn("_first", F.min("_first").over(Window.partitionBy("customer_id")))
+    cohort_month = F.trunc("_first.day", "month")
+    months = (F.year("_month") - F.year(cohort_month)) * 12 + F.month("_month") - F.month(cohort_month)
+    cohorts = monthly.groupBy(
+        cohort_month.alias("cohort_month"), (F.col("_first.plain") == 0).alias("won_by_campaign"), months.alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("customers"), exact_double(F.coalesce(F.sum("_exact"), F.lit(0))).alias("revenue"))
+    whole = Window.partitionBy("cohort_month", "won_by_campaign")
+    cohorts = cohorts.withColumn("cohort_size", F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(whole))
+    return cohorts.select(
+        "cohort_month",
+        "won_by_campaign",
+        "months_since",
+        "cohort_size",
+        "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )

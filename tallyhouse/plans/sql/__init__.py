@@ -36,6 +36,7 @@ ORACLE_FILES: dict[str, str] = {
     "discount_volume": "discount_class_volume",
     "campaign_effectiveness": "campaign_day_sales",
     "discount_revenue_impact": "discount_cost",
+    "customer_retention": "customer_cohorts",
     "load_dim_customer": "customer_dimension_after_load",
     "load_dim_product": "product_dimension_after_load",
     "load_dim_payment_method": "payment_dimension_after_load",

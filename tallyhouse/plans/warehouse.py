@@ -75,3 +75,25 @@ def load_csv_objects(
     for group in groups:
         ingest(store, drop_rows=drop_rows.where(F.col("object_key").isin(group)), validate=validate)
     return len(groups)
+
+
+def create_tables(store: TableStore, names: list[str]) -> None:
+    """Create those of the named tables that don't exist, empty and with their fixed
+    columns, so that other programs can read them before any load."""
+    for name in names:
+        if not store.paths(name):
+            store.replace(name, store.read(name))
+
+
+def table_layout(store: TableStore, names: list[str]) -> DataFrame:
+    """One row per column of the named tables as stored, with the table's row count."""
+    layouts = []
+    for name in names:
+        stored = store.spark.read.parquet(*store.paths(name))
+        columns = [
+            F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"))
+            for i, (c, kind) in enumerate(stored.dtypes, start=1)
+        ]
+        counted = stored.agg(F.count(F.lit(1)).alias("table_rows"))
+        layouts.append(counted.select(F.lit(name).alias("table_name"), F.explode(F.array(*columns)).alias("_c"), "table_rows"))
+    return reduce(DataFrame.unionByName, layouts).select("table_name", "_c.*", "table_rows")

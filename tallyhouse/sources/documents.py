@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import blank_to_null
 from tallyhouse.operators.coerce import document_fields
-from tallyhouse.schemas import SALES_FIELDS
+from tallyhouse.schemas import DECIMAL_FIELDS, SALES_FIELDS
 
 
 def read_document_export(docs: DataFrame) -> DataFrame:
@@ -33,11 +36,27 @@ def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(oid.alias("doc_oid"), "exported_at", "body")
 
 
-def csv_to_documents(lines: DataFrame, destination: str) -> None:
-    """Write coerced CSV sales lines as JSON documents, one per line, fields by name."""
-    from tallyhouse.operators.coerce import coerce_csv_lines, well_formed
+def _json_cell(name: str) -> Column:
+    """A CSV cell as a JSON value: numbers of numeric fields as numbers, a blank cell as
+    NaN, anything else as text exactly as written."""
+    cell = F.col(name)
+    text = F.to_json(F.array(cell))
+    value = F.substring(text, F.lit(2), F.length(text) - 2)
+    if name in DECIMAL_FIELDS or name == "purchase_hour":
+        number = F.regexp_replace(F.trim(cell), r"^\+", "")
+        number = F.regexp_replace(number, r"^(-?)0+(?=[0-9])", "$1")
+        number = F.regexp_replace(number, r"^(-?)(?=\.)", "$10")
+        number = F.regexp_replace(number, r"\.(?=$|[eE])", "")
+        value = F.when(cell.rlike(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"), number).otherwise(value)
+    return F.when(blank_to_null(cell).isNull(), F.lit("NaN")).otherwise(value)
 
-    docs = well_formed(coerce_csv_lines(lines)).select(
-        F.to_json(F.struct(*SALES_FIELDS), {"ignoreNullFields": "false"}).alias("value")
-    )
-    docs.write.mode("errorifexists").text(destination)
+
+def csv_to_documents(lines: DataFrame, destination: str) -> None:
+    """Write CSV sales lines as JSON documents, one per line, malformed lines included:
+    an ``_id`` of 24 hex digits and the 18 sales fields by name. ``destination`` must
+    not exist."""
+    batch = uuid.uuid4().hex[:8]
+    oid = F.concat(F.lit(batch), F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"))
+    fields = [F.concat(F.lit(f', "{name}": '), _json_cell(name)) for name in SALES_FIELDS]
+    body = F.concat(F.lit('{"_id": "'), oid, F.lit('"'), *fields, F.lit("}"))
+    lines.select(body.alias("value")).write.mode("errorifexists").text(destination)
