@@ -78,14 +78,13 @@ def _nulls(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
 
 
 def key_violations(tables: dict[str, tuple[DataFrame, Sequence[str], Sequence[str]]]) -> DataFrame:
-    """Duplicate and NULL keys. ``tables`` maps a table name to (frame, unique key
-    columns, extra not-NULL columns). Each key column is checked for repeated values
-    and for NULLs; NULLs are never duplicates of each other."""
+    """Duplicate and missing keys. ``tables`` maps a table name to (frame, unique
+    columns, required columns). NULLs are never duplicates of each other."""
     parts = []
-    for name, (df, keys, not_null) in tables.items():
-        for k in keys:
+    for name, (df, unique, required) in tables.items():
+        for k in unique:
             parts.append(_duplicates(df, name, k))
-        parts.append(_nulls(df, name, list(keys) + [c for c in not_null if c not in keys]))
+        parts.append(_nulls(df, name, list(required)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -21,15 +21,16 @@ def warehouse_key_violations(
     dim_payment: DataFrame,
     fact: DataFrame,
 ) -> DataFrame:
-    """Duplicate and NULL keys of every warehouse table."""
+    """Duplicate and missing keys of every warehouse table. Payment names are unique but
+    may be missing."""
     return key_violations(
         {
-            "raw_txn": (raw, ["transaction_id"], []),
-            "rejected_txn": (rejected, ["transaction_id"], []),
-            "dim_customer": (dim_customer, ["customer_id"], []),
-            "dim_product": (dim_product, ["product_id"], []),
-            "dim_payment_method": (dim_payment, ["payment_method_id", "payment_method"], []),
-            "fact_sales": (fact, ["transaction_id"], ["customer_id", "product_id", "payment_method_id"]),
+            "raw_txn": (raw, ["transaction_id"], ["transaction_id"]),
+            "rejected_txn": (rejected, ["transaction_id"], ["transaction_id"]),
+            "dim_customer": (dim_customer, ["customer_id"], ["customer_id"]),
+            "dim_product": (dim_product, ["product_id"], ["product_id"]),
+            "dim_payment_method": (dim_payment, ["payment_method_id", "payment_method"], ["payment_method_id"]),
+            "fact_sales": (fact, ["transaction_id"], ["transaction_id", "customer_id", "product_id", "payment_method_id"]),
         }
     )
 

@@ -22,7 +22,6 @@ WITH c AS (
       UNION ALL SELECT 1 FROM dim_customer HAVING count(*) FILTER (WHERE customer_id IS NULL) > 0
       UNION ALL SELECT 1 FROM dim_product HAVING count(*) FILTER (WHERE product_id IS NULL) > 0
       UNION ALL SELECT 1 FROM dim_payment_method HAVING count(*) FILTER (WHERE payment_method_id IS NULL) > 0
-      UNION ALL SELECT 1 FROM dim_payment_method HAVING count(*) FILTER (WHERE payment_method IS NULL) > 0
       UNION ALL SELECT 1 FROM fact_sales HAVING count(*) FILTER (WHERE transaction_id IS NULL) > 0
       UNION ALL SELECT 1 FROM fact_sales HAVING count(*) FILTER (WHERE customer_id IS NULL) > 0
       UNION ALL SELECT 1 FROM fact_sales HAVING count(*) FILTER (WHERE product_id IS NULL) > 0

@@ -12,14 +12,14 @@ from tallyhouse.operators.coerce import document_fields
 from tallyhouse.schemas import DECIMAL_FIELDS, SALES_FIELDS
 
 
-def read_document_export(docs: DataFrame) -> DataFrame:
+def read_document_export(docs: DataFrame, *also: str) -> DataFrame:
     """Each document's id and the 18 sales fields picked by exact name, as text.
 
     A JSON string gives its value unchanged, a number its literal text ('2.0' stays
     '2.0'), NaN gives 'NaN', a missing field or JSON null gives NULL. Other fields
-    (channel, note, ...) are ignored.
+    (channel, note, ...) are ignored. ``also`` names further columns of ``docs`` to keep.
     """
-    return document_fields(docs).select("doc_oid", *SALES_FIELDS)
+    return document_fields(docs).select("doc_oid", *also, *SALES_FIELDS)
 
 
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
