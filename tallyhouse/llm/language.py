@@ -26,6 +26,8 @@ SLOT_BITS = 20
 # Odd multipliers, one for each place of an n-gram.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 CHUNK_CHARS = 1 << 20
+# A text of so many n-grams needs half the score that a long one needs to count as known.
+FEW_GRAMS = 30
 
 
 @lru_cache(1)
@@ -105,7 +107,9 @@ class LanguageFilters:
         bits = [np.unpackbits(t[:, None], axis=1, bitorder="little").mean(axis=0) for t in self.tables]
         return np.concatenate([*bits, []])[: len(self.languages)] ** 2
 
-    def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
+    def shares(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(share of each text's n-grams in each language, number of its n-grams, whether
+        it has a letter)."""
         texts = [t or "" for t in texts]
         hits = np.zeros((len(texts), 8 * len(self.tables)))
         total, letters = np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
@@ -119,15 +123,27 @@ class LanguageFilters:
             for k, rows in enumerate(self.tables):
                 shared = np.bincount(doc.astype(np.int64) * 256 + (rows[a] & rows[b]), minlength=n * 256)
                 np.add.at(hits, (index, slice(8 * k, 8 * k + 8)), shared.reshape(n, 256) @ bits)
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         chance, total = self.chance(), np.maximum(total, 1)
         share = np.clip((hits[:, : len(self.languages)] / total[:, None] - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+        return share, total, letters
+
+    def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        share, _, letters = self.shares(texts)
         best = share.argmax(axis=1)
         names = [self.languages[b] if has else UNDETERMINED for b, has in zip(best, letters)]
         return names, np.where(letters, share[np.arange(len(texts)), best], 0.0)
 
 
+def _sample(labelled: DataFrame, text: str, lang: str, max_texts: int) -> DataFrame:
+    """(lang, text) of about ``max_texts`` rows a language, chosen by a hash of the text."""
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sizes = labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("_n"))
+    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(float(max_texts << 30)) / F.col("_n")
+    return rows.join(F.broadcast(sizes), "lang").where(picked).select("lang", "text")
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = 4000, min_share: float = 2e-5) -> LanguageFilters:
     """Filters learned from labelled rows; NULL labels and NULL texts teach nothing.
 
@@ -135,10 +151,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     language contains the n-grams that make up at least ``min_share`` of its sample, so
     1 / ``min_share`` at most, whatever the size of the table.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("_n"))
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(float(max_texts << 30)) / F.col("_n")
-    sample = rows.join(F.broadcast(sizes), "lang").where(picked).select("lang", "text")
+    sample = _sample(labelled, text, lang, max_texts)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,3 +184,44 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
 
     found = docs.drop("lang_pred", "score").withColumn("_found", predict(text))
     return found.select("*", "_found.lang_pred", "_found.score").drop("_found")
+
+
+def least_known_score(labelled: DataFrame, filters: LanguageFilters, text: str = "text", lang: str = "lang", max_texts: int = 1000) -> float:
+    """The score that a long text in a language without a filter hardly ever reaches.
+
+    Each language in turn plays the unknown one: its texts are scored by the filters of
+    the others, and 99 % of them stay below the result. Two labels may stand for one
+    language, so the result is at most 60 % of what texts usually score in their own.
+    With a single language there is nothing to compare, and it is a third of that.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(filters)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = np.array(shared.value.languages)
+        for batch in batches:
+            share, _, letters = shared.value.shares(list(batch["text"]))
+            own = names == batch["lang"].to_numpy()[:, None]
+            scores = pd.DataFrame({"lang": batch["lang"], "own": (share * own).max(axis=1), "other": (share * ~own).max(axis=1)})
+            # Texts that fit another language better are taken as labelled wrongly.
+            yield scores[letters & (scores["own"] >= scores["other"]).to_numpy()]
+
+    # Copies have equal scores and count once.
+    scores = _sample(labelled, text, lang, max_texts).mapInPandas(score, "lang string, own double, other double").distinct()
+    found = scores.groupBy("lang").agg(F.percentile_approx("own", 0.5).alias("own"), F.percentile_approx("other", 0.99).alias("other"))
+    own, other = found.agg(F.min("own"), F.max("other")).first()
+    if own is None:
+        return 0.0
+    return min(other, 0.6 * own) if len(filters.languages) > 1 else own / 3
+
+
+def in_known_language(docs: DataFrame, filters: LanguageFilters, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter and scores more than ``least`` in some
+    language, unchanged. Scores of short texts vary more, so these need less."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        share, total, letters = shared.value.shares(list(texts))
+        return pd.Series(letters & (share.max(axis=1, initial=0) > least * total / (total + FEW_GRAMS)))
+
+    return docs.where(known(text))

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tallyhouse.llm import archives, exact_copies, language, leaks, mixing, personal_data, repeats, sharding, similar_texts, urls
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.jobs import source_weights, word_count
@@ -122,6 +123,24 @@ def test_languages_are_told_apart(spark, nothing):
     assert language.identify_language(odd, language.fit_languages(nothing)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_unknown_languages_go(spark):
+    rng = random.Random(4)
+    common = ["an", "de", "ri", "to"]
+    own = {"aa": ["tik", "rel", "sio", "ban"], "bb": ["dow", "hum", "gry", "vex"], "cc": ["pol", "zam", "kif", "jur"]}
+
+    def write(lang: str, n: int) -> str:
+        return " ".join(rng.choice(common) if rng.random() < 0.4 else rng.choice(own[lang]) + rng.choice(own[lang]) for _ in range(n))
+
+    texts = [(write(lang, n), lang if lang != "cc" else None) for lang in own for n in [60] * 40 + [2] * 5]
+    texts += [(write("aa", 60), None), (write("bb", 60).upper(), None), ("12 !", None), (None, "aa")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept >= {*range(90), 135, 136}
+    assert not kept & {*range(90, 130), 137, 138}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(spark, unlabelled, "").count() == len(texts)
+
+
 def test_benchmark_items_are_found_with_other_values(spark, docs, nothing):
     item = "If Anna buys 3 red apples and 5 green pears for Anna at the old market, how many fruits did they carry home that day?"
     changed = item.replace("Anna", "Boris").replace("3", "12").replace("5", "7")
