@@ -3,7 +3,8 @@
 Texts become templates: numbers, units after numbers and names turn into typed
 placeholders. Windows of a template are hashed and joined with those of the benchmark.
 A question asked again with new values has the same template; it counts if its values
-changed consistently, one for one. Only built-in functions run on the texts.
+changed consistently, one for one. Items too short or with too few words for that are
+looked for word for word. Only built-in functions run on the texts.
 """
 
 from __future__ import annotations
@@ -57,6 +58,50 @@ def _windows(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, "_tokens", F.posexplode_outer("_hashes").alias("_at", "_hash"))
 
 
+def _held(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows whose ``_hash`` is among ``hashes``. These are broadcast in blocks of
+    bounded size, each against all rows."""
+    blocks = max(1, ceil(hashes.count() / BLOCK_WINDOWS))
+    hits = None
+    for block in range(blocks):
+        wanted = F.broadcast(hashes.where(F.pmod("_hash", F.lit(blocks)) == block))
+        found = rows.join(wanted, "_hash", "left_semi")
+        hits = found if hits is None else hits.unionByName(found)
+    return hits
+
+
+def _is_plain(token: Column) -> Column:
+    return token >= F.lit(AFTER_MARKS)
+
+
+def _usable_windows(words: Column) -> Column:
+    """How many windows have enough plain words to be searched for."""
+    starts = F.sequence(F.lit(1), F.size(words) - F.lit(WINDOW - 1))
+    usable = F.filter(starts, lambda i: F.size(F.filter(F.slice(words, i, WINDOW), _is_plain)) >= WINDOW // 2)
+    return F.when(F.size(words) >= WINDOW, F.size(usable)).otherwise(0)
+
+
+def _word_for_word(body: DataFrame, items: DataFrame, key: str, item: str) -> DataFrame:
+    """(key, text_hash, item) for each of ``items`` whose whole token sequence, values
+    included, appears in a document."""
+
+    # What precedes a word decides whether it counts as a name or unit, so marks don't count.
+    def sequence_hash(words: Column) -> Column:
+        return F.xxhash64(F.transform(words, lambda t: F.translate(t, NUMBER + NAME + UNIT, "")))
+
+    first = F.translate(F.col("_first"), NUMBER + NAME + UNIT, "").alias("_first")
+    items = items.withColumn("_first", F.col("_tokens")[0])
+    items = stored(items.select(item, first, F.size("_tokens").alias("_length"), sequence_hash(F.col("_tokens")).alias("_hash")), "short-items")
+    if items.isEmpty():
+        return body.select(key, "text_hash").join(items.select(item), F.lit(False))
+    # Only where an item's first word stands are sequences of the item's length hashed.
+    starts = body.select(key, "text_hash", "_tokens", F.posexplode("_tokens").alias("_at", "_first")).withColumn("_first", first)
+    starts = starts.join(F.broadcast(items.select("_first", "_length").distinct()), "_first")
+    ours = starts.select(key, "text_hash", sequence_hash(F.slice("_tokens", F.col("_at") + 1, F.col("_length"))).alias("_hash"))
+    found = stored(_held(ours, items.select("_hash").distinct()).distinct(), "short-item-texts")
+    return found.join(items, "_hash").select(key, "text_hash", item)
+
+
 def _one_to_one(pairs: Column) -> Column:
     """Whether equal values stand for equal values, both ways."""
     return (F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["theirs"])))) & (
@@ -70,26 +115,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3, ke
     A document holds an item if at least ``min_share`` of the item's windows of eight
     tokens appear in it, their placeholders filled consistently; ``changed`` counts the
     values that differ. Windows with fewer than four plain words are not searched for.
-    So NULL, empty and very short texts match nothing on either side. Every occurrence
-    in a long text counts; rows alike in key and text give one result. Other columns
-    are not read.
+    An item with fewer than two other windows, such as a short question or a sum, is also
+    found where all its tokens appear in a row with the same values, as one window with
+    share 1; an item of one word is thus in every text with that word. Texts without
+    tokens match nothing on either side. Every occurrence in a long text counts; rows
+    alike in key and text give one result. Other columns are not read.
     """
-    items = _windows(benchmark.select(F.col(item), tokens(F.col(item_text)).alias("_tokens")), item)
+    asked = stored(benchmark.select(F.col(item), tokens(F.col(item_text)).alias("_tokens")), "benchmark-tokens")
+    items = _windows(asked, item)
     items = items.where("_hash is not null").withColumn("_theirs", F.expr(f"slice(_tokens, _at + 1, {WINDOW})"))
-    plain = F.size(F.filter("_theirs", lambda t: t >= F.lit(AFTER_MARKS)))
+    plain = F.size(F.filter("_theirs", _is_plain))
     items = stored(items.where(plain >= WINDOW // 2).select(item, F.col("_at").alias("_item_at"), "_hash", "_theirs"), "benchmark-windows")
     sizes = items.select(item, "_item_at").distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_windows"))
 
     body = docs.select(F.col(key), F.xxhash64(F.col(text)).alias("text_hash"), tokens(F.col(text)).alias("_tokens"))
     ours = _windows(body, key, "text_hash")
-    # The hashes are broadcast in blocks of bounded size, each against all documents.
-    hashes = items.select("_hash").distinct()
-    blocks = max(1, ceil(hashes.count() / BLOCK_WINDOWS))
-    hits = None
-    for block in range(blocks):
-        wanted = F.broadcast(hashes.where(F.pmod("_hash", F.lit(blocks)) == block))
-        found = ours.join(wanted, "_hash", "left_semi").withColumn("_ours", F.expr(f"slice(_tokens, _at + 1, {WINDOW})")).drop("_tokens")
-        hits = found if hits is None else hits.unionByName(found)
+    hits = _held(ours, items.select("_hash").distinct())
+    hits = hits.withColumn("_ours", F.expr(f"slice(_tokens, _at + 1, {WINDOW})")).drop("_tokens")
 
     # Windows at the same distance from the item's own belong to one occurrence.
     slots = F.filter(F.arrays_zip(F.col("_theirs").alias("theirs"), F.col("_ours").alias("ours")), lambda p: p["theirs"] < F.lit(AFTER_MARKS))
@@ -99,7 +141,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3, ke
     found = found.where(_one_to_one(F.col("_pairs"))).groupBy(key, "text_hash", item)
     found = found.agg(F.size(F.array_distinct(F.flatten(F.collect_set("_found")))).alias("n_windows"), F.min(changed).alias("changed"))
     share = F.col("n_windows") / F.col("_windows")
-    return found.join(sizes, item).withColumn("share", share).where(share >= min_share).select(key, "text_hash", item, "n_windows", "share", "changed")
+    found = found.join(sizes, item).withColumn("share", share).where(share >= min_share).select(key, "text_hash", item, "n_windows", "share", "changed")
+
+    short = asked.where((F.size("_tokens") > 0) & (_usable_windows(F.col("_tokens")) < 2))
+    whole = _word_for_word(body, short, key, item).select("*", F.lit(1).alias("n_windows"), F.lit(1.0).alias("share"), F.lit(0).alias("changed"))
+    both = found.unionByName(whole).groupBy(key, "text_hash", item)
+    return both.agg(F.max("n_windows").alias("n_windows"), F.max("share").alias("share"), F.min("changed").alias("changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -153,6 +153,19 @@ def test_benchmark_items_are_found_with_other_values(spark, docs, nothing):
     assert without_leaks(docs, nothing.selectExpr("doc_id as item_id", "text")).count() == docs.count()
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    question, total = "What is the capital of France?", "Compute 12 + 7 - 3 * 4 + 9 / 3 - 5"
+    one_window = "Which river flows through the old town today?"
+    items = [(1, question), (2, total), (3, one_window), (4, "?!"), (5, None)]
+    texts = ["So, " + question + " Paris.", total, "He said: " + total + ".", question.replace("France", "Spain"), total.replace("12", "13")]
+    texts += ["What is the capital of", "Quiz: " + one_window, one_window, "?!", None]
+    own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = leaks.find_leaks(own, benchmark).select("doc_id", "item_id", "n_windows", "share", "changed").collect()
+    assert sorted(map(tuple, got)) == [(d, i, 1, 1.0, 0) for d, i in ((0, 1), (1, 2), (2, 2), (6, 3), (7, 3))]
+    assert {r.doc_id for r in without_leaks(own, benchmark).collect()} == {3, 4, 5, 8, 9}
+
+
 def test_similar_texts_equal_brute_force(docs, rows, nothing):
     def shingles(text, n):
         words = re.findall(r"[^\x20\x09-\x0D]+", fold(text))
