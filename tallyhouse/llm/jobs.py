@@ -134,5 +134,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages that occur more than once."""
-    return remove_repeats(table(spark, folder, "documents"))
+    """What is left of every document without passages that occur more than once: sizes
+    and a digest."""
+    return remove_repeats(table(spark, folder, "documents")).drop("removed")

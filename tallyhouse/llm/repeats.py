@@ -34,6 +34,7 @@ PIECE_BYTES = 1 << 20
 BLOCK_STARTS = 256
 SHARD_BYTES = 2 << 20
 PART_BYTES = 4 << 20
+SPANS = "array<struct<start:bigint,end:bigint>>"
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -144,24 +145,26 @@ def _compare_parts(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"block": [], "first": [], "last": []})
 
 
-def _cut(data: bytes, firsts: list[int], ends: list[int]) -> tuple[int, int, str]:
+def _cut(data: bytes, firsts: list[int], ends: list[int]) -> tuple[int, list[dict[str, int]], str]:
     """(bytes removed, runs of removed bytes, digest of the rest)."""
     step = np.zeros(len(data) + 1, dtype=np.int64)
     np.add.at(step, np.asarray(firsts), 1)
     np.add.at(step, np.asarray(ends), -1)
     gone = np.cumsum(step)[:-1] > 0
     kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-    return int(gone.sum()), len(_runs(gone)[0]), hashlib.sha256(kept).hexdigest()
+    removed = [{"start": a, "end": b} for a, b in zip(*(edge.tolist() for edge in _runs(gone)))]
+    return int(gone.sum()), removed, hashlib.sha256(kept).hexdigest()
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: (key, n_bytes, n_removed, n_spans, kept_sha256).
+    """One row per row of ``docs``: (key, n_bytes, n_removed, n_spans, kept_sha256, removed).
 
     Texts are UTF-8 bytes, NULL counting as empty. A byte goes if it lies in a string of
     200 bytes that also starts anywhere else: in another row, a copy of this one, or
     later in the same text, overlaps included. Strings never cross rows, and are judged
-    before anything is removed. ``n_spans`` counts the maximal removed runs. Texts under 200
-    bytes stay whole. Other columns are not read.
+    before anything is removed. ``removed`` lists the maximal removed runs in order, from
+    byte ``start`` to before byte ``end``, and ``n_spans`` counts them. Texts under 200 bytes
+    stay whole. Other columns are not read.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(F.col(key).alias("key"), body.alias("text"), F.sha2(body, 256).alias("digest"))
@@ -214,15 +217,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             left = [_cut(t.encode("utf-8", "surrogatepass"), a, b) for t, a, b in zip(batch["text"], batch["firsts"], batch["ends"])]
-            left = pd.DataFrame(left, columns=["n_removed", "n_spans", "kept_sha256"])
+            left = pd.DataFrame(left, columns=["n_removed", "removed", "kept_sha256"])
             yield left.assign(digest=batch["digest"].to_numpy())
 
     changed = held.select("_text", "digest", "text").join(spans, "_text").drop("_text")
-    changed = stored(changed.mapInPandas(cut_texts, "n_removed long, n_spans long, kept_sha256 string, digest string"), "cut-texts")
+    changed = stored(changed.mapInPandas(cut_texts, f"n_removed long, removed {SPANS}, kept_sha256 string, digest string"), "cut-texts")
     return rows.join(changed, "digest", "left").select(
         F.col("key").alias(key),
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "digest").alias("kept_sha256"),
+        F.coalesce("removed", F.array().cast(SPANS)).alias("removed"),
     )

@@ -204,8 +204,10 @@ def test_repeats_equal_brute_force(docs, rows, nothing):
             if times[d[p : p + 200]] > 1:
                 gone[p : p + 200] = b"\1" * 200
         kept = bytes(c for c, g in zip(d, gone) if not g)
-        want.append(str((i, len(d), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())))
-    assert sorted(str(tuple(r)) for r in repeats.remove_repeats(docs).collect()) == sorted(want)
+        spans = [m.span() for m in re.finditer(b"\1+", gone)]
+        want.append(str((i, len(d), sum(gone), len(spans), hashlib.sha256(kept).hexdigest(), spans)))
+    got = repeats.remove_repeats(docs).collect()
+    assert sorted(str((*r[:5], [tuple(s) for s in r.removed])) for r in got) == sorted(want)
     assert repeats.remove_repeats(nothing).count() == 0
 
 
