@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.archives import http_header, read_arc, read_warc, with_revisits, write_warc
+from tallyhouse.llm.common_lines import drop_common_lines
 from tallyhouse.llm.exact_copies import mark_copies
 from tallyhouse.llm.language import fit_languages, identify_language
 from tallyhouse.llm.leaks import find_leaks
 from tallyhouse.llm.mixing import mix_to_weights
 from tallyhouse.llm.personal_data import KINDS, find_personal_data, span_list
+from tallyhouse.llm.phrases import collocations
 from tallyhouse.llm.repeats import remove_repeats
-from tallyhouse.llm.shared import WORD, stored, table
+from tallyhouse.llm.shared import WORD, join_evenly, null_safe_key, stored, table
 from tallyhouse.llm.sharding import interleave
 from tallyhouse.llm.similar_texts import similar_texts
 from tallyhouse.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from tallyhouse.llm.vector_codes import compress_vectors
 from tallyhouse.operators.keyed import global_row_number
 from tallyhouse.session import new_run_folder
 
@@ -137,3 +142,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur more than once: sizes
     and a digest."""
     return remove_repeats(table(spark, folder, "documents")).drop("removed")
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that many documents share: line
+    counts and a digest."""
+    kept = drop_common_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest
+    of the codebooks."""
+    coded, books = compress_vectors(table(spark, folder, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    coded = coded.withColumn("_label", null_safe_key(F.col("label")))
+    labels = stored(coded.groupBy("_label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("_n")), "label-errors")
+    return join_evenly(coded, labels, "_label", "_n", F.xxhash64("vec_id")).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tallyhouse.session import new_run_folder
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+BLANKS = " \t\n\v\f\r"
+
+# A filter takes 16 bits for each hash it holds, within these bounds: 128 KB to 32 MB.
+FILTER_BITS = (1 << 20, 1 << 28)
+
+# A key with more than this share of all rows is dealt to several tasks.
+HOT_SHARE = 1000
+
 # A word: a run of anything but space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,13 +41,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+def stored_for_now(df: DataFrame, label: str, *folders: str) -> Iterator[DataFrame]:
     """Like ``stored``, for a large table that only the ``with`` block reads: its folder
-    is deleted at the end. What is still needed then must have been stored."""
+    is deleted at the end. What is still needed then must have been stored. Each value of
+    the columns ``folders`` gets a folder of its own, so that it can be read alone."""
     spark, path = df.sparkSession, new_run_folder(df.sparkSession, label)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*folders).parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
         folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
@@ -55,3 +67,51 @@ def null_safe_key(column: Column) -> Column:
 def draw(*columns: Column) -> Column:
     """A repeatable random number from 0 to 2**63 - 1 for a row, from its content."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)
+
+
+def fingerprint(*columns: Column) -> Column:
+    """128 bits that stand for the columns' content."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+
+class HashFilter:
+    """A set of 64-bit hashes as a bitmap of bounded size, shared with all tasks. Every hash
+    it holds passes and few others do; with more hashes than it has room for, more pass."""
+
+    def __init__(self, wanted: DataFrame, name: str) -> None:
+        least, most = FILTER_BITS
+        self.size = min(max(1 << (16 * wanted.count()).bit_length(), least), most)
+        bit = F.pmod(F.col(name), F.lit(self.size))
+        words = wanted.select(F.floor(bit / 64).alias("at"), (bit % 64).cast("int").alias("bit"))
+        words = words.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+        bits = np.zeros(self.size // 64, dtype=np.uint64)
+        bits[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+        self.bits = wanted.sparkSession.sparkContext.broadcast(bits)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes.view(np.uint64) & np.uint64(self.size - 1)
+        return (self.bits.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def perhaps_in(wanted: DataFrame, name: str) -> Callable[[Column | str], Column]:
+    """A test for column ``name`` of ``wanted`` that drops most rows that a join with
+    ``wanted`` would move in vain."""
+    found = HashFilter(wanted, name)
+
+    @F.pandas_udf(BooleanType())
+    def held(column: pd.Series) -> pd.Series:
+        return pd.Series(found.passes(column.to_numpy(dtype=np.int64)))
+
+    return held
+
+
+def join_evenly(rows: DataFrame, groups: DataFrame, key: str, count: str, spread: Column) -> DataFrame:
+    """``rows`` joined with ``groups``, a stored table with one row for each ``key`` and the
+    number of rows that have it. Rows of a frequent key are dealt to several tasks by the hash
+    ``spread``; there are fewer than ``HOT_SHARE`` such keys, so these alone are broadcast."""
+    total = groups.agg(F.sum(count)).first()[0] or 0
+    copies = F.least(F.ceil(F.col(count) * HOT_SHARE / F.lit(max(total, 1))), count).cast("int")
+    hot = groups.where(F.col(count) > total // HOT_SHARE).select(key, copies.alias("_copies"))
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_copy", F.pmod(spread, F.coalesce("_copies", F.lit(1))).cast("int"))
+    copied = groups.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.drop("_copies").join(copied, [key, "_copy"]).drop("_copy")

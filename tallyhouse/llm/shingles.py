@@ -26,19 +26,23 @@ _BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 _BREAK = np.isin(np.arange(256), list(SEPARATORS))
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, start) of every word."""
-    codes = np.frombuffer(data, dtype=np.uint8)
-    inner = ~_BREAK[codes]
+def hash_runs(codes: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, length) of every run of bytes that are ``inner``, A-Z lower-cased."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inner, [False])).view(np.int8)))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), starts
+        return np.zeros(0, dtype=np.uint64), starts, lengths
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.multiply.accumulate(np.full(lengths.max(), _MULTIPLIER))
     sums = np.add.reduceat(_BYTES[codes[inner]] * powers[place], first)
-    return mix(sums + lengths.astype(np.uint64)), starts
+    return mix(sums + lengths.astype(np.uint64)), starts, lengths
+
+
+def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, start) of every word."""
+    codes = np.frombuffer(data, dtype=np.uint8)
+    return hash_runs(codes, ~_BREAK[codes])[:2]
 
 
 def _chunks(texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[bytes]]]:
