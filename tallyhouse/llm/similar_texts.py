@@ -19,7 +19,8 @@ of bounded size.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.shared import stored, stored_for_now
+from tallyhouse.llm.shared import HashFilter, perhaps_in, stored, stored_for_now
 from tallyhouse.llm.shingles import mix, shingle_set, word_hashes
 
 BITMAP_WORDS = 32
 BLOCK_SETS = 1024
-FILTER_BITS = 1 << 26
+TILES_AT_ONCE = 1 << 21
+
+# Tiles are counted in buckets, one for this much text: about 4 million tiles.
+LEAST_BUCKET_BITS = 10
+BUCKET_BYTES = 1 << 25
 
 
 class Bands:
@@ -119,22 +124,62 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
 
 
 def _only_wanted(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    """``rows`` without most of those whose hash ``name`` is not in ``wanted``, so that a
-    join with ``wanted`` moves fewer rows. The filter is a bitmap of 8 MB, whatever the
-    size of the tables; the more it holds, the more others it lets through."""
-    bit = F.pmod(name, F.lit(FILTER_BITS))
-    words = wanted.select(F.floor(bit / 64).alias("at"), (bit % 64).cast("int").alias("bit"))
-    words = words.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    bits[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    """``rows`` without most of those whose hash ``name`` is not in ``wanted``."""
+    return rows.where(perhaps_in(wanted, name)(F.col(name)))
 
-    @F.pandas_udf(BooleanType())
-    def held(column: pd.Series) -> pd.Series:
-        at = column.to_numpy() % FILTER_BITS
-        return pd.Series((shared.value[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1)
 
-    return rows.where(held(name))
+class SharedTiles:
+    """Which tiles more than one set goes to, found before any set is named.
+
+    Most tiles have one set, so their names are all that is counted. A name is its first bits:
+    a bucket and 32 more. Tasks send each bucket the 32 bits only, repeats combined. Two names
+    may begin alike; the sets of such tiles are told apart later.
+    """
+
+    def __init__(self, texts: DataFrame, words: int, bands: Bands) -> None:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.bits = max(LEAST_BUCKET_BITS, (size // BUCKET_BYTES).bit_length())
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            seen: set[int] = set()
+            held, n = [], 0
+            for batch in batches:
+                for found in word_hashes(list(batch["text"])):
+                    shingles = shingle_set(found, words)
+                    name = _name(shingles)
+                    if name is not None and name not in seen:
+                        seen.add(name)
+                        held.append(self.names(bands.tiles(shingles)))
+                        n += len(held[-1])
+                    if n >= TILES_AT_ONCE:
+                        yield self.blocks(held)
+                        held, n = [], 0
+            if n:
+                yield self.blocks(held)
+
+        def repeated(blocks: pd.DataFrame) -> pd.DataFrame:
+            names = np.sort(np.concatenate([np.frombuffer(b, dtype=np.uint32) for b in blocks["names"]]))
+            again = np.unique(names[1:][names[1:] == names[:-1]])
+            return pd.DataFrame({"tile": (int(blocks["bucket"].iloc[0]) << 32) + again.astype(np.int64)})
+
+        blocks = texts.select("text").mapInPandas(count, "bucket int, names binary")
+        with stored_for_now(blocks.groupBy("bucket").applyInPandas(repeated, "tile long"), "shared-tiles") as shared:
+            self.shared = HashFilter(shared, "tile")
+
+    def names(self, tiles: np.ndarray) -> np.ndarray:
+        return tiles >> np.uint64(32 - self.bits)
+
+    def blocks(self, held: list[np.ndarray]) -> pd.DataFrame:
+        names, counts = np.unique(np.concatenate(held), return_counts=True)
+        names = np.repeat(names, np.minimum(counts, 2))
+        buckets = names >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1])))
+        parts = np.split(names.astype(np.uint32), starts[1:])
+        return pd.DataFrame({"bucket": buckets[starts].astype(np.int32), "names": [p.tobytes() for p in parts]})
+
+    def among(self, tiles: np.ndarray) -> np.ndarray:
+        """Those of ``tiles`` that may have more sets."""
+        return tiles[self.shared.passes(self.names(tiles))]
 
 
 def _similar(shared: Column, percent: int) -> Column:
@@ -164,8 +209,19 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     shingle. NULL, empty and blank texts have none and are linked with nothing. Rows may
     share a key. Other columns are not read.
     """
+    with ExitStack() as made:
+        found = _grouped(docs, words, percent, key, text, lambda df, label: made.enter_context(stored_for_now(df, label)))
+        return stored(found, "similar-texts")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """What ``similar_texts`` returns, from tables that ``keep`` stores until it is written."""
     bands = Bands(percent)
 
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("_text"))
+    shared_tiles = SharedTiles(texts, words, bands)
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Only the first of a task's equal sets lists its tiles, so copies don't crowd them.
         seen: set[int] = set()
@@ -176,24 +232,22 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                 name = _name(shingles)
                 sizes.append(len(shingles))
                 names.append(name)
-                tiles.append(None if name in seen else bands.tiles(shingles).view(np.int64))
+                tiles.append(None if name in seen else shared_tiles.among(bands.tiles(shingles)).view(np.int64))
                 seen.add(name)
             names = pd.array(names, dtype="Int64")
             yield pd.DataFrame({"key": batch["key"], "_text": batch["_text"], "_size": sizes, "_set": names, "_tiles": tiles})
 
-    kind = docs.schema[key].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("_text"))
     described = texts.mapInPandas(describe, f"key {kind}, _text long, _size long, _set long, _tiles array<long>")
     with stored_for_now(described, "text-shingles") as found:
         # One row for equal sets, with one of their texts.
         sets = found.where("_set is not null").groupBy("_set").agg(F.min("key").alias("_least"), F.min("_text").alias("_text"))
-        sets = stored(sets, "shingle-sets")
+        sets = keep(sets, "shingle-sets")
 
         # Dealt by tile once, for the count, the join and dropping repeats.
         members = found.select(F.explode("_tiles").alias("_tile"), "_set").repartition("_tile")
         shared = members.groupBy("_tile").agg(F.min("_set").alias("_pivot"), F.max("_set").alias("_last")).where("_pivot < _last")
-        tiles = stored(members.join(shared.drop("_last"), "_tile").distinct(), "tile-members")
-        rows = stored(found.select("key", "_size", "_set"), "text-sizes")
+        tiles = keep(members.join(shared.drop("_last"), "_tile").distinct(), "tile-members")
+        rows = keep(found.select("key", "_size", "_set"), "text-sizes")
     involved = sets.select("_set", "_text").join(tiles.select("_set").distinct(), "_set")
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,10 +256,10 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
             sizes, bits = [len(s) for s in found], [_bitmap(s) for s in found]
             yield pd.DataFrame({"_set": batch["_set"], "_size": sizes, "_bits": bits, "_shingles": [s.view(np.int64) for s in found]})
 
-    involved = stored(involved, "tile-sets")
+    involved = keep(involved, "tile-sets")
     # Copies are joined into one before texts move; the join then finds them in place.
     again = _only_wanted(texts.select("_text", "text"), involved, "_text").groupBy("_text").agg(F.min("text").alias("text")).join(involved, "_text")
-    shingles = stored(again.mapInPandas(list_shingles, "_set long, _size long, _bits binary, _shingles array<long>"), "tile-set-shingles")
+    shingles = keep(again.mapInPandas(list_shingles, "_set long, _size long, _bits binary, _shingles array<long>"), "tile-set-shingles")
     facts = shingles.select("_set", "_size", "_bits")
 
     @F.pandas_udf(BooleanType())
@@ -216,7 +270,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     for side in ("a", "b"):
         spokes = spokes.join(facts.toDF(side, f"_size_{side}", f"_bits_{side}"), side)
     spokes = spokes.where(possible("_size_a", "_bits_a", "_size_b", "_bits_b"))
-    links = stored(_linked(stored(spokes.select("a", "b", "_size_a", "_size_b"), "pivot-pairs"), shingles, percent), "similar-pairs")
+    links = keep(_linked(keep(spokes.select("a", "b", "_size_a", "_size_b"), "pivot-pairs"), shingles, percent), "similar-pairs")
     labels = connected_components(links)
 
     # What the pivots left unconnected: sets of one tile in different components. With two
@@ -225,7 +279,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     named = named.withColumn("component", F.coalesce("component", "_set"))
     apart = named.groupBy("_tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_n"))
     apart = apart.where("_low < _high and _n > 2").select("_tile", F.ceil(F.col("_n") / BLOCK_SETS).cast("int").alias("_parts"))
-    rest = stored(named.join(apart, "_tile"), "unconnected-tiles")
+    rest = keep(named.join(apart, "_tile"), "unconnected-tiles")
     blocks = rest.withColumn("_part", F.pmod(F.xxhash64("_set"), F.col("_parts")).cast("int"))
     blocks = blocks.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     blocks = blocks.select("_tile", F.least("_part", "_with").alias("_i"), F.greatest("_part", "_with").alias("_j"), "_part", "_set", "component")
@@ -248,8 +302,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                     found.append(np.column_stack([np.where(low, ends_of[i], ends_of[i ^ 1]) for i in range(4)]))
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "_size_a", "_size_b"])
 
-    crossing = stored(blocks.mapInPandas(compare, "a long, b long, _size_a long, _size_b long").distinct(), "crossing-pairs")
-    more = stored(_linked(crossing, shingles, percent), "more-similar-pairs")
+    crossing = keep(blocks.mapInPandas(compare, "a long, b long, _size_a long, _size_b long").distinct(), "crossing-pairs")
+    more = keep(_linked(crossing, shingles, percent), "more-similar-pairs")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
