@@ -41,7 +41,7 @@ def expected(rows, least=30, top=2000, covered=80):
     return sorted(out)
 
 
-def test_phrases_of_every_language(spark, monkeypatch):
+def test_phrases_of_every_language(spark):
     rng = random.Random(5)
     words = ["Ba", "ko", "mi", "é", "tur", "sel", "it's", "x-y"]
     rows = []
@@ -52,22 +52,26 @@ def test_phrases_of_every_language(spark, monkeypatch):
     rows += [("fr", "le pain de mie")] * 29 + [("es", "el pan de molde")] * 30
     docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA).repartition(3)
     columns = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
-    for chunk in (phrases.CHUNK_BYTES, 1_000):
-        monkeypatch.setattr(phrases, "CHUNK_BYTES", chunk)
-        # The setting reaches tasks only through what they are sent, so chunks are tried here.
-        scan = phrases.Scan(4, True, None, None)
-        counted = Counter()
-        for n, found, _, counts in scan.count("en", [(t or "").encode() for g, t in rows if g == "en"]):
-            if n:
-                counted.update(dict(zip(found, counts.tolist())))
-        plain = Counter(w for g, t in rows if g == "en" for w in re.findall(r"[^\s.,;:!?]+", (t or "").translate(FOLD)))
-        assert {p.decode(): a for p, a in counted.items()} == plain
     got = phrases.collocations(docs)
     assert got.columns == columns
     assert sorted(map(tuple, got.collect())) == expected(rows)
     assert sorted(map(tuple, phrases.collocations(docs, least=3, top=5).collect())) == expected(rows, least=3, top=5)
 
 
+def test_long_texts_are_counted_in_chunks(monkeypatch):
+    text = ("one two, three Four five six\n\n" * 50 + "x" * 500 + " seven eight ") * 3
+    whole = Counter()
+    for size in (phrases.CHUNK_BYTES, 1_000, 7):
+        monkeypatch.setattr(phrases, "CHUNK_BYTES", size)
+        counted = Counter()
+        for data, own in phrases._chunks([text.encode(), b"", b"nine ten"], 4):
+            words = phrases.Words("en", data, own)
+            for n, names, valid in words.names(4):
+                counted.update((n, name) for name in names[valid].tolist())
+        whole = whole or counted
+        assert counted == whole and sum(whole.values()) > 1_900
+
+
 def test_a_table_without_rows_gives_none(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
