@@ -17,8 +17,10 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 BLANKS = " \t\n\v\f\r"
 
-# A filter takes 16 bits for each hash it holds, within these bounds: 128 KB to 32 MB.
+# A filter takes 8 bits or more for each hash it holds, within these bounds: 128 KB to 32 MB.
+# It reaches the driver in packs of 64 KB.
 FILTER_BITS = (1 << 20, 1 << 28)
+PACK_WORDS = 1 << 13
 
 # A key with more than this share of all rows is dealt to several tasks.
 HOT_SHARE = 1000
@@ -80,12 +82,19 @@ class HashFilter:
 
     def __init__(self, wanted: DataFrame, name: str) -> None:
         least, most = FILTER_BITS
-        self.size = min(max(1 << (16 * wanted.count()).bit_length(), least), most)
+        self.size = min(max(1 << (8 * wanted.count()).bit_length(), least), most)
         bit = F.pmod(F.col(name), F.lit(self.size))
         words = wanted.select(F.floor(bit / 64).alias("at"), (bit % 64).cast("int").alias("bit"))
-        words = words.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+        words = words.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+        def pack(words: pd.DataFrame) -> pd.DataFrame:
+            bits = np.zeros(PACK_WORDS, dtype=np.int64)
+            bits[words["at"] % PACK_WORDS] = words["bits"]
+            return pd.DataFrame({"at": [words["at"].iloc[0] // PACK_WORDS * PACK_WORDS], "bits": [bits.tobytes()]})
+
         bits = np.zeros(self.size // 64, dtype=np.uint64)
-        bits[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+        for part in words.groupBy(F.floor(F.col("at") / PACK_WORDS)).applyInPandas(pack, "at long, bits binary").collect():
+            bits[part.at : part.at + PACK_WORDS] = np.frombuffer(part.bits, dtype=np.uint64)
         self.bits = wanted.sparkSession.sparkContext.broadcast(bits)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
