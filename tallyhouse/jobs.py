@@ -23,8 +23,10 @@ from tallyhouse.operators.quality import (
     unloadable_rows,
 )
 from tallyhouse.plans import checks, marts, reports, star
+from tallyhouse.plans.audit import audited_ingest, fact_differences
 from tallyhouse.plans.ingest import Batch, csv_batch, document_batch, ingest, load_log
 from tallyhouse.plans.replay import replay_daily
+from tallyhouse.plans.restatement import restate
 from tallyhouse.plans.warehouse import create_tables, full_run, table_counts, table_layout
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, SALES_FIELDS
 from tallyhouse.session import new_run_folder
@@ -414,3 +416,24 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Labels in raw, after a batch load, that are spelled in several ways."""
     raw = _validated_batch(spark, folder, "label-variants").read("raw")
     return checks.label_variants(raw, [*CUSTOMER_ATTRIBUTES, "product_category", "payment_method"])
+
+
+def warehouse_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Star schema and marts rebuilt from raw; how the published daily sales change."""
+    return restate(warehouse_from(spark, folder, "restatement"))
+
+
+def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a batch load made of every delivered CSV line and document."""
+    store = warehouse_from(spark, folder, "delivery-outcomes")
+    return audited_ingest(store, _src(spark, folder, "drop_rows"), _src(spark, folder, "doc_rows"))
+
+
+def replay_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts that a daily replay and one load of everything leave different, with the cause."""
+    replay, single = (warehouse_from(spark, folder, label) for label in ("compared-replay", "compared-load"))
+    drop_rows, doc_rows = _src(spark, folder, "drop_rows"), _src(spark, folder, "doc_rows")
+    replay_daily(replay, drop_rows, doc_rows)
+    ingest(single, drop_rows=drop_rows, doc_rows=doc_rows)
+    star.load_star(single, report=False)
+    return fact_differences(replay, single, ("replay", "single"))

@@ -72,19 +72,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def document_fields(docs: DataFrame) -> DataFrame:
-    """Per document, each of the 18 sales fields as text plus its JSON token kind.
+def document_fields(docs: DataFrame, evenly: bool = True) -> DataFrame:
+    """Per document, each of the 18 sales fields as text plus its JSON token kind. With
+    ``evenly``, documents are dealt to all cores before they are parsed.
 
     Adds ``<field>`` (text as read_document_export gives it) and ``<field>__kind``.
     A JSON string gives its value unchanged, a number its literal text as written,
     NaN gives 'NaN', and a missing field or JSON null gives NULL.
     """
     keep = [c for c in docs.columns if c != "body"]
-    parsed = spread(docs).select(*keep, json_fields(F.col("body"), SALES_FIELDS).alias("_json"))
+    parsed = (spread(docs) if evenly else docs).select(*keep, json_fields(F.col("body"), SALES_FIELDS).alias("_json"))
     return parsed.select(*keep, "_json.*")
 
 
-def coerce_documents(docs: DataFrame) -> DataFrame:
+def coerce_documents(docs: DataFrame, evenly: bool = True) -> DataFrame:
     """Exported documents (doc_oid, exported_at, body) with typed fields and ``bad_field``.
 
     Text fields keep their value; NaN or null text is NULL. Prices and the amount become
@@ -93,7 +94,7 @@ def coerce_documents(docs: DataFrame) -> DataFrame:
     transaction id, payment method or date is null or NaN, a whole-number field is
     null or NaN, or a value does not parse.
     """
-    fields = document_fields(docs)
+    fields = document_fields(docs, evenly)
     typed: dict[str, Column] = {}
     bad: dict[str, Column] = {}
     for f in SALES_FIELDS:

@@ -175,13 +175,21 @@ REASON_TOTALS = struct(
 )
 REASON_MEMBERS = struct(("rejection_reason", T.StringType()), ("member", T.StringType()), ("batch_id", T.LongType()))
 
+# Rows that document streams have merged but not yet put into raw; ``removed`` ones leave it.
+RAW_CHANGES = T.StructType([*RAW.fields, T.StructField("removed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
+
+# Raw rows that the last restatement could not turn into facts.
+UNLOADABLE = struct(("transaction_id", T.StringType()), ("problem", T.StringType()))
+
 # Every table of the warehouse, by the name it is stored under.
 TABLES: dict[str, T.StructType] = {
     "raw": RAW,
+    "raw_changes": RAW_CHANGES,
     "rejected": REJECTED,
     "load_ledger": LOAD_LEDGER,
     "doc_ledger": DOC_LEDGER,
     "malformed": MALFORMED,
+    "unloadable": UNLOADABLE,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,
     "dim_payment_method": DIM_PAYMENT_METHOD,
