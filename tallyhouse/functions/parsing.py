@@ -27,8 +27,8 @@ def truncate_whole(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Instant of a purchase date written as 'YYYY-MM-DD' (midnight UTC),
-    'YYYY-MM-DD HH:MM:SS' (UTC) or an ISO date-time with an offset, with or without a
-    fraction of a second.
+    'YYYY-MM-DD HH:MM:SS' (UTC) or an ISO date-time with an offset (Z, +05, +0530 or +05:30),
+    with or without seconds and a fraction of up to nine digits.
 
     Texts without an offset get an explicit '+0000', so the result does not depend on
     the session time zone. Any other form gives NULL.
@@ -37,7 +37,7 @@ def parse_timestamp(text: Column) -> Column:
     return F.coalesce(
         F.try_to_timestamp(utc, F.lit("yyyy-MM-dd Z")),
         F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ss Z")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
+        *[F.try_to_timestamp(text, F.lit(f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]{offset}")) for offset in ("XXX", "XX", "X")],
     )
 
 

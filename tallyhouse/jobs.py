@@ -9,6 +9,8 @@ given tables, which are never modified, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,9 +103,9 @@ def document_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("raw")
 
 
-def _validated_batch(spark: SparkSession, folder: str, label: str) -> TableStore:
+def _validated_batch(spark: SparkSession, folder: str, label: str, load_time: dt.datetime | None = None) -> TableStore:
     store = warehouse_from(spark, folder, label)
-    ingest(store, drop_rows=_src(spark, folder, "drop_rows"), doc_rows=_src(spark, folder, "doc_rows"))
+    ingest(store, drop_rows=_src(spark, folder, "drop_rows"), doc_rows=_src(spark, folder, "doc_rows"), load_time=load_time)
     return store
 
 
@@ -113,9 +115,10 @@ def raw_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _validated_batch(spark, folder, "raw-ingest").read("raw")
 
 
-def quarantine_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The rejected table after a validated batch load: old rows plus first rejections."""
-    return _validated_batch(spark, folder, "quarantine").read("rejected")
+def quarantine_append(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """The rejected table after a validated batch load: old rows plus first rejections, dated
+    ``load_time`` (UTC; by default now)."""
+    return _validated_batch(spark, folder, "quarantine", load_time).read("rejected")
 
 
 def purge_rejected_raw(spark: SparkSession, folder: str) -> DataFrame:

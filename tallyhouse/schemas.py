@@ -175,8 +175,15 @@ REASON_TOTALS = struct(
 )
 REASON_MEMBERS = struct(("rejection_reason", T.StringType()), ("member", T.StringType()), ("batch_id", T.LongType()))
 
-# Rows that document streams have merged but not yet put into raw; ``removed`` ones leave it.
-RAW_CHANGES = T.StructType([*RAW.fields, T.StructField("removed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
+# What document streams made of each document, until the other tables are brought up to date.
+DOCUMENT_LOG = T.StructType(
+    [
+        *struct(("doc_oid", T.StringType()), ("exported_at", T.TimestampType())).fields,
+        *RAW.fields,
+        *struct(("bad_field", T.StringType()), ("rejection_reason", T.StringType()), ("fate", T.StringType())).fields,
+        *struct(("batch_id", T.LongType()), ("logged_at", T.TimestampType())).fields,
+    ]
+)
 
 # Raw rows that the last restatement could not turn into facts.
 UNLOADABLE = struct(("transaction_id", T.StringType()), ("problem", T.StringType()))
@@ -184,7 +191,7 @@ UNLOADABLE = struct(("transaction_id", T.StringType()), ("problem", T.StringType
 # Every table of the warehouse, by the name it is stored under.
 TABLES: dict[str, T.StructType] = {
     "raw": RAW,
-    "raw_changes": RAW_CHANGES,
+    "document_log": DOCUMENT_LOG,
     "rejected": REJECTED,
     "load_ledger": LOAD_LEDGER,
     "doc_ledger": DOC_LEDGER,

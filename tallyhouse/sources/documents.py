@@ -29,10 +29,7 @@ def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(
         F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("exported_at")
     )
-    oid = F.coalesce(
-        F.nullif(F.regexp_extract("body", r'[{,]\s*"_id"\s*:\s*\{\s*"\$oid"\s*:\s*"([^"]*)"', 1), F.lit("")),
-        F.nullif(F.regexp_extract("body", r'[{,]\s*"_id"\s*:\s*"([^"]*)"', 1), F.lit("")),
-    )
+    oid = F.coalesce(F.get_json_object("body", "$._id.$oid"), F.get_json_object("body", "$._id"))
     return lines.select(oid.alias("doc_oid"), "exported_at", "body")
 
 
