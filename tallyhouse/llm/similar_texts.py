@@ -34,10 +34,10 @@ from tallyhouse.llm.shingles import mix, shingle_set, word_hashes
 
 BITMAP_WORDS = 32
 BLOCK_SETS = 1024
-TILES_AT_ONCE = 1 << 21
+TILES_AT_ONCE = 1 << 19
 
 # Tiles are counted in buckets, one for this much text: about 4 million tiles.
-LEAST_BUCKET_BITS = 10
+LEAST_BUCKET_BITS = 8
 BUCKET_BYTES = 1 << 25
 
 
