@@ -35,6 +35,7 @@ from tallyhouse.llm.shingles import mix, shingle_set, word_hashes
 BITMAP_WORDS = 32
 BLOCK_SETS = 1024
 TILES_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 1000
 
 # Tiles are counted in buckets, one for this much text: about 4 million tiles.
 LEAST_BUCKET_BITS = 8
@@ -251,7 +252,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str, kee
     involved = sets.select("_set", "_text").join(tiles.select("_set").distinct(), "_set")
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[at : at + ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             found = [shingle_set(w, words) for w in word_hashes(list(batch["text"]))]
             sizes, bits = [len(s) for s in found], [_bitmap(s) for s in found]
             yield pd.DataFrame({"_set": batch["_set"], "_size": sizes, "_bits": bits, "_shingles": [s.view(np.int64) for s in found]})
