@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.shared import null_safe_key, stored
+from tallyhouse.llm.shared import stored
 
 WINDOW = 8
+# What an item must at least have in common with a text: windows of it, or tokens if it is short.
+LEAST_WINDOWS = 5
+LEAST_TOKENS = 4
 # The first character of a token says what it stands for; words have none of these.
 NUMBER, NAME, UNIT, AFTER_MARKS = "\x01", "\x02", "\x03", "\x04"
 NUMBERS = r"[0-9]+(?:[.,][0-9]+)*"
@@ -29,10 +32,10 @@ BLOCK_WINDOWS = 2_000_000
 def tokens(text: Column) -> Column:
     """Words in lower case, numbers, units and names, the last three marked as such.
 
-    A name is a capitalised word within a sentence."""
+    A name is a capitalised word within a sentence; after a colon, a sentence may begin."""
     marked = F.regexp_replace(text, rf"({NUMBERS}) ?(?i:({UNITS}))\b", f"{NUMBER}$1 {UNIT}$2")
     marked = F.regexp_replace(marked, rf"(?<![{NUMBER}0-9.,]){NUMBERS}", f"{NUMBER}$0")
-    marked = F.regexp_replace(marked, r"([\p{Ll},;:] )(\p{Lu}\p{L}*)", f"$1{NAME}$2")
+    marked = F.regexp_replace(marked, r"([\p{Ll},;] )(\p{Lu}\p{L}*)", f"$1{NAME}$2")
     return F.regexp_extract_all(F.lower(marked), F.lit(rf"{NUMBER}{NUMBERS}|[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+"), F.lit(0))
 
 
@@ -53,19 +56,18 @@ def window_hashes(words: Column) -> Column:
 
 
 def _windows(rows: DataFrame, *keep: str) -> DataFrame:
-    """(*keep, _at, _hash, _words): a row per window, with its tokens."""
+    """(*keep, _tokens, _at, _hash): a row per window, with all tokens of its text."""
     rows = rows.withColumn("_hashes", window_hashes(F.col("_tokens")))
-    return rows.select(*keep, "_tokens", F.posexplode_outer("_hashes").alias("_at", "_hash"))
+    return rows.select(*keep, "_tokens", F.posexplode("_hashes").alias("_at", "_hash"))
 
 
-def _held(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The rows whose ``_hash`` is among ``hashes``. These are broadcast in blocks of
-    bounded size, each against all rows."""
-    blocks = max(1, ceil(hashes.count() / BLOCK_WINDOWS))
+def _held(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` joined with ``wanted``, which has one row for each ``_hash``. It is
+    broadcast in blocks of bounded size, each against all rows."""
+    blocks = max(1, ceil(wanted.count() / BLOCK_WINDOWS))
     hits = None
     for block in range(blocks):
-        wanted = F.broadcast(hashes.where(F.pmod("_hash", F.lit(blocks)) == block))
-        found = rows.join(wanted, "_hash", "left_semi")
+        found = rows.join(F.broadcast(wanted.where(F.pmod("_hash", F.lit(blocks)) == block)), "_hash")
         hits = found if hits is None else hits.unionByName(found)
     return hits
 
@@ -81,25 +83,43 @@ def _usable_windows(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, F.size(usable)).otherwise(0)
 
 
-def _word_for_word(body: DataFrame, items: DataFrame, key: str, item: str) -> DataFrame:
-    """(key, text_hash, item) for each of ``items`` whose whole token sequence, values
-    included, appears in a document."""
-
+def _word_for_word(body: DataFrame, items: DataFrame) -> DataFrame:
+    """(text_hash, _ask) for each of ``items`` whose whole token sequence, values
+    included, appears in a text."""
     # What precedes a word decides whether it counts as a name or unit, so marks don't count.
-    def sequence_hash(words: Column) -> Column:
-        return F.xxhash64(F.transform(words, lambda t: F.translate(t, NUMBER + NAME + UNIT, "")))
-
-    first = F.translate(F.col("_first"), NUMBER + NAME + UNIT, "").alias("_first")
-    items = items.withColumn("_first", F.col("_tokens")[0])
-    items = stored(items.select(item, first, F.size("_tokens").alias("_length"), sequence_hash(F.col("_tokens")).alias("_hash")), "short-items")
+    values = F.transform("_tokens", lambda t: F.translate(t, NUMBER + NAME + UNIT, "")).alias("_values")
+    items = items.select("_ask", values).select(
+        "_ask",
+        F.size("_values").alias("_length"),
+        F.xxhash64(F.slice("_values", 1, LEAST_TOKENS)).alias("_hash"),
+        F.xxhash64("_values").alias("_whole"),
+    )
+    items = stored(items, "short-items")
     if items.isEmpty():
-        return body.select(key, "text_hash").join(items.select(item), F.lit(False))
-    # Only where an item's first word stands are sequences of the item's length hashed.
-    starts = body.select(key, "text_hash", "_tokens", F.posexplode("_tokens").alias("_at", "_first")).withColumn("_first", first)
-    starts = starts.join(F.broadcast(items.select("_first", "_length").distinct()), "_first")
-    ours = starts.select(key, "text_hash", sequence_hash(F.slice("_tokens", F.col("_at") + 1, F.col("_length"))).alias("_hash"))
-    found = stored(_held(ours, items.select("_hash").distinct()).distinct(), "short-item-texts")
-    return found.join(items, "_hash").select(key, "text_hash", item)
+        return items.select(F.col("_whole").alias("text_hash"), "_ask")
+    # Only where an item's first tokens stand are sequences of its length hashed.
+    lengths = items.groupBy("_hash").agg(F.collect_set("_length").alias("_lengths"))
+    starts = F.sequence(F.lit(1), F.size("_values") - F.lit(LEAST_TOKENS - 1))
+    firsts = F.transform(starts, lambda i: F.xxhash64(F.slice("_values", i, LEAST_TOKENS)))
+    ours = body.select("text_hash", values).where(F.size("_values") >= LEAST_TOKENS)
+    ours = _held(ours.select("text_hash", "_values", F.posexplode(firsts).alias("_at", "_hash")), lengths)
+    ours = ours.select("text_hash", "_values", "_at", F.explode("_lengths").alias("_length"))
+    ours = ours.select("text_hash", F.xxhash64(F.slice("_values", F.col("_at") + 1, F.col("_length"))).alias("_hash"))
+    found = stored(_held(ours, items.select(F.col("_whole").alias("_hash")).distinct()).distinct(), "short-item-texts")
+    return found.join(items.select("_ask", F.col("_whole").alias("_hash")), "_hash").select("text_hash", "_ask")
+
+
+def _weighed(items: DataFrame, min_share: float) -> DataFrame:
+    """Windows of items with their ``_weight``, one by the number of items that have the
+    window, and whether the window is an ``_anchor``. From the rarest window on, as many are
+    anchors as it takes for the others to weigh less than ``min_share`` of the item: a text
+    with enough of an item has an anchor."""
+    weights = items.groupBy("_hash").agg((1 / F.count_distinct("_ask")).alias("_weight"))
+    items = items.join(weights, "_hash")
+    rarest_last = Window.partitionBy("_ask").orderBy("_weight", "_item_at").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_weight").over(Window.partitionBy("_ask"))
+    # The margin is for sums of fractions in another order.
+    return items.withColumn("_anchor", F.sum("_weight").over(rarest_last) >= total * min_share * (1 - 1e-9))
 
 
 def _one_to_one(pairs: Column) -> Column:
@@ -112,45 +132,59 @@ def _one_to_one(pairs: Column) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Benchmark items found in documents: (key, text_hash, item, n_windows, share, changed).
 
-    A document holds an item if at least ``min_share`` of the item's windows of eight
-    tokens appear in it, their placeholders filled consistently; ``changed`` counts the
-    values that differ. Windows with fewer than four plain words are not searched for.
-    An item with fewer than two other windows, such as a short question or a sum, is also
+    A document holds an item if windows of eight tokens that make up at least ``min_share``
+    of the item appear in it, their placeholders filled consistently. A window weighs the
+    less the more items share it, so a common opening counts little. There must be five such
+    windows, or all of an item that has fewer: a turn of phrase is no leak. ``changed``
+    counts the values that differ. Windows with fewer than four plain words are not searched
+    for.
+
+    An item with fewer than five other windows, such as a short question or a sum, is also
     found where all its tokens appear in a row with the same values, as one window with
-    share 1; an item of one word is thus in every text with that word. Texts without
-    tokens match nothing on either side. Every occurrence in a long text counts; rows
-    alike in key and text give one result. Other columns are not read.
+    share 1. Items of fewer than four tokens ("Yes") are in too many texts by chance and are
+    not searched for. Every occurrence in a long text counts; rows alike in key and text, or
+    in item and item text, give one result. Other columns are not read.
     """
-    asked = stored(benchmark.select(F.col(item), tokens(F.col(item_text)).alias("_tokens")), "benchmark-tokens")
-    items = _windows(asked, item)
-    items = items.where("_hash is not null").withColumn("_theirs", F.expr(f"slice(_tokens, _at + 1, {WINDOW})"))
-    plain = F.size(F.filter("_theirs", _is_plain))
-    items = stored(items.where(plain >= WINDOW // 2).select(item, F.col("_at").alias("_item_at"), "_hash", "_theirs"), "benchmark-windows")
-    sizes = items.select(item, "_item_at").distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_windows"))
-
-    body = docs.select(F.col(key), F.xxhash64(F.col(text)).alias("text_hash"), tokens(F.col(text)).alias("_tokens"))
-    ours = _windows(body, key, "text_hash")
-    hits = _held(ours, items.select("_hash").distinct())
-    hits = hits.withColumn("_ours", F.expr(f"slice(_tokens, _at + 1, {WINDOW})")).drop("_tokens")
-
-    # Windows at the same distance from the item's own belong to one occurrence.
+    asked = benchmark.select(F.col(item).alias("_item"), tokens(F.col(item_text)).alias("_tokens"))
+    asked = stored(asked.withColumn("_ask", F.xxhash64("_tokens")), "benchmark-tokens")
+    questions = asked.select("_ask", "_tokens").dropDuplicates(["_ask"])
+    items = _windows(questions, "_ask").select("_ask", F.col("_at").alias("_item_at"), "_hash", F.expr(f"slice(_tokens, _at + 1, {WINDOW})").alias("_theirs"))
+    items = items.where(F.size(F.filter("_theirs", _is_plain)) >= WINDOW // 2)
+    items = stored(_weighed(items, min_share), "benchmark-windows")
+    sizes = items.groupBy("_ask").agg(F.count(F.lit(1)).alias("_windows"), F.sum("_weight").alias("_total"))
+
+    body = docs.select(F.xxhash64(F.col(text)).alias("text_hash"), tokens(F.col(text)).alias("_tokens"))
+    hashes = items.select("_hash").distinct()
+    if hashes.count() > BLOCK_WINDOWS:
+        body = stored(body, "document-tokens")  # read again for each block
+    hits = _held(_windows(body, "text_hash"), hashes)
+    hits = stored(hits.select("text_hash", "_at", "_hash", F.expr(f"slice(_tokens, _at + 1, {WINDOW})").alias("_ours")).distinct(), "leak-windows")
+
+    # An anchor says where in a text an item would lie; its other windows must be there too.
+    places = hits.select("text_hash", "_at", "_hash").join(items.where("_anchor").select("_ask", "_item_at", "_hash"), "_hash")
+    places = places.select("text_hash", "_ask", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct()
+    expected = places.join(items.drop("_anchor"), "_ask").withColumn("_at", F.col("_shift") + F.col("_item_at"))
     slots = F.filter(F.arrays_zip(F.col("_theirs").alias("theirs"), F.col("_ours").alias("ours")), lambda p: p["theirs"] < F.lit(AFTER_MARKS))
-    aligned = stored(hits, "leak-windows").join(items, "_hash").groupBy(key, "text_hash", item, (F.col("_at") - F.col("_item_at")).alias("_shift"))
-    found = aligned.agg(F.collect_set("_item_at").alias("_found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("_pairs"))
+    aligned = expected.join(hits, ["text_hash", "_at", "_hash"]).groupBy("text_hash", "_ask", "_shift")
+    found = aligned.agg(F.collect_set(F.struct("_item_at", "_weight")).alias("_found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("_pairs"))
     changed = F.size(F.filter("_pairs", lambda p: p["theirs"] != p["ours"]))
-    found = found.where(_one_to_one(F.col("_pairs"))).groupBy(key, "text_hash", item)
-    found = found.agg(F.size(F.array_distinct(F.flatten(F.collect_set("_found")))).alias("n_windows"), F.min(changed).alias("changed"))
-    share = F.col("n_windows") / F.col("_windows")
-    found = found.join(sizes, item).withColumn("share", share).where(share >= min_share).select(key, "text_hash", item, "n_windows", "share", "changed")
+    found = found.where(_one_to_one(F.col("_pairs"))).groupBy("text_hash", "_ask")
+    found = found.agg(F.array_distinct(F.flatten(F.collect_set("_found"))).alias("_found"), F.min(changed).alias("changed")).join(sizes, "_ask")
+    weight = F.aggregate("_found", F.lit(0.0), lambda total, window: total + window["_weight"])
+    found = found.select("text_hash", "_ask", F.size("_found").alias("n_windows"), F.round(weight / F.col("_total"), 9).alias("share"), "changed", "_windows")
+    found = found.where((F.col("share") >= min_share) & (F.col("n_windows") >= F.least("_windows", F.lit(LEAST_WINDOWS)))).drop("_windows")
 
-    short = asked.where((F.size("_tokens") > 0) & (_usable_windows(F.col("_tokens")) < 2))
-    whole = _word_for_word(body, short, key, item).select("*", F.lit(1).alias("n_windows"), F.lit(1.0).alias("share"), F.lit(0).alias("changed"))
-    both = found.unionByName(whole).groupBy(key, "text_hash", item)
-    return both.agg(F.max("n_windows").alias("n_windows"), F.max("share").alias("share"), F.min("changed").alias("changed"))
+    short = questions.where((F.size("_tokens") >= LEAST_TOKENS) & (_usable_windows(F.col("_tokens")) < LEAST_WINDOWS))
+    whole = _word_for_word(body, short).select("*", F.lit(1).alias("n_windows"), F.lit(1.0).alias("share"), F.lit(0).alias("changed"))
+    both = found.unionByName(whole).groupBy("text_hash", "_ask")
+    both = both.agg(F.max("n_windows").alias("n_windows"), F.max("share").alias("share"), F.min("changed").alias("changed"))
+    both = stored(both.join(asked.select("_item", "_ask").distinct(), "_ask"), "leaks")
+    rows = docs.select(F.col(key).alias("_key"), F.xxhash64(F.col(text)).alias("text_hash")).join(both, "text_hash").distinct()
+    return rows.select(F.col("_key").alias(key), "text_hash", F.col("_item").alias(item), "n_windows", "share", "changed")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds no benchmark item, unchanged."""
     leaks = find_leaks(docs, benchmark, key=key, text=text, **options)
-    leaks = stored(leaks.select(null_safe_key(F.col(key)).alias("_leak"), F.col("text_hash").alias("_leak_hash")).distinct(), "leaks")
-    return docs.join(leaks, (null_safe_key(docs[key]) == leaks["_leak"]) & (F.xxhash64(docs[text]) == leaks["_leak_hash"]), "left_anti")
+    leaks = stored(leaks.select(F.col("text_hash").alias("_leak")).distinct(), "leaking-texts")
+    return docs.join(leaks, F.xxhash64(docs[text]) == leaks["_leak"], "left_anti")

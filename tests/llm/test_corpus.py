@@ -153,6 +153,28 @@ def test_benchmark_items_are_found_with_other_values(spark, docs, nothing):
     assert without_leaks(docs, nothing.selectExpr("doc_id as item_id", "text")).count() == docs.count()
 
 
+def test_shared_phrases_are_no_leaks(spark):
+    asks = "Which of the following best describes the role of "
+    items = [(1, asks + "mitochondria?"), (2, asks + "ribosomes in the living cells of plants?"), (3, "Yes"), (4, "the role")]
+    own = spark.createDataFrame([(1, asks + "management in large firms?"), (2, "Yes, the role is small."), (3, "So: " + items[0][1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(own, benchmark).collect()] == [(3, 1)]
+    assert {r.doc_id for r in without_leaks(own, benchmark).collect()} == {1, 2}
+
+
+def test_a_common_opening_does_not_pair_all_texts_with_all_items(spark):
+    rng = random.Random(3)
+    opening = "read the passage below with care and then choose the one answer that fits it best "
+    items = [(i, opening + prose(rng, 20)) for i in range(40)]
+    texts = [(i, opening + prose(rng, 20)) for i in range(40)] + [(100 + i, text) for i, text in items[::10]]
+    own = spark.createDataFrame(texts, "doc_id long, text string")
+    weighed = leaks._weighed(leaks._windows(spark.createDataFrame(items, "_ask long, text string").select("_ask", leaks.tokens(F.col("text")).alias("_tokens")), "_ask").withColumnRenamed("_at", "_item_at"), 0.3)
+    # No window of the opening leads from a text to an item.
+    assert weighed.where("_anchor").agg(F.max(1 / F.col("_weight"))).first()[0] == 1
+    found = leaks.find_leaks(own, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(100 + i, i, 1.0) for i in range(0, 40, 10)]
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     question, total = "What is the capital of France?", "Compute 12 + 7 - 3 * 4 + 9 / 3 - 5"
     one_window = "Which river flows through the old town today?"
