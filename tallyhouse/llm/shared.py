@@ -56,6 +56,19 @@ def stored_for_now(df: DataFrame, label: str, *folders: str) -> Iterator[DataFra
         folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Runs the ``with`` block under other Spark settings."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def fold_ascii(text: Column) -> Column:
     """A-Z lower-cased; every other character stays as it is."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())

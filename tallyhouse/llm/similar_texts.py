@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.shared import HashFilter, perhaps_in, stored, stored_for_now
+from tallyhouse.llm.shared import HashFilter, perhaps_in, settings, stored, stored_for_now
 from tallyhouse.llm.shingles import mix, shingle_set, word_hashes
 
 BITMAP_WORDS = 32
@@ -37,6 +37,12 @@ BLOCK_SETS = 1024
 TILES_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 1000
 
+# Every step writes a table, so no shuffle is read by a later one. Lists of shingles are long.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(ROWS_AT_ONCE),
+}
+
 # Tiles are counted in buckets, one for this much text: about 4 million tiles.
 LEAST_BUCKET_BITS = 8
 BUCKET_BYTES = 1 << 25
@@ -201,6 +207,13 @@ def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return both.where(_similar(_intersection("_of_a", "_of_b"), percent)).select("a", "b")
 
 
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose sets are not known to be in one component."""
+    for side in ("a", "b"):
+        pairs = pairs.join(labels.toDF(side, f"_label_{side}"), side, "left")
+    return pairs.where(F.coalesce("_label_a", "a") != F.coalesce("_label_b", "b")).select("a", "b", "_size_a", "_size_b")
+
+
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: (key, n_shingles, component_id).
 
@@ -210,7 +223,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     shingle. NULL, empty and blank texts have none and are linked with nothing. Rows may
     share a key. Other columns are not read.
     """
-    with ExitStack() as made:
+    with settings(docs.sparkSession, SETTINGS), ExitStack() as made:
         found = _grouped(docs, words, percent, key, text, lambda df, label: made.enter_context(stored_for_now(df, label)))
         return stored(found, "similar-texts")
 
@@ -271,7 +284,13 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str, kee
     for side in ("a", "b"):
         spokes = spokes.join(facts.toDF(side, f"_size_{side}", f"_bits_{side}"), side)
     spokes = spokes.where(possible("_size_a", "_bits_a", "_size_b", "_bits_b"))
-    links = keep(_linked(keep(spokes.select("a", "b", "_size_a", "_size_b"), "pivot-pairs"), shingles, percent), "similar-pairs")
+    pairs = keep(spokes.select("a", "b", "_size_a", "_size_b"), "pivot-pairs")
+    # A set has a pivot in each of its tiles. One is tried first, which connects most sets;
+    # shingles then move only for pairs that may still connect something.
+    first = pairs.groupBy("a").agg(F.min(F.struct("b", "_size_a", "_size_b")).alias("_first")).select("a", "_first.*")
+    links = keep(_linked(first, shingles, percent), "first-similar-pairs")
+    others = keep(_apart(pairs, connected_components(links)), "other-pivot-pairs")
+    links = keep(links.unionByName(_linked(others, shingles, percent)), "similar-pairs")
     labels = connected_components(links)
 
     # What the pivots left unconnected: sets of one tile in different components. With two
