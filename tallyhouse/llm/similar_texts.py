@@ -21,6 +21,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -198,13 +200,21 @@ def _intersection(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, sizes) whose shingle arrays overlap enough."""
-    lists = shingles.select("_set", "_shingles")
-    ours = _only_wanted(lists, pairs.select(F.col("a").alias("_set")), "_set").toDF("a", "_of_a")
-    theirs = _only_wanted(lists, pairs.select(F.col("b").alias("_set")), "_set").toDF("b", "_of_b")
-    both = pairs.select("a", "b", "_size_a", "_size_b").join(ours, "a").join(theirs, "b")
-    return both.where(_similar(_intersection("_of_a", "_of_b"), percent)).select("a", "b")
+def _linked(pairs: DataFrame, shingles: DataFrame, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Those of the stored ``pairs`` (a, b, sizes) whose shingle arrays overlap enough.
+
+    A set's array moves once for each of its pairs. So the pairs are dealt to as many rounds
+    as keep what one of them moves near the size of all arrays."""
+    moved = pairs.agg(F.sum(F.col("_size_a") + F.col("_size_b"))).first()[0] or 0
+    rounds = ceil(moved / (shingles.agg(F.sum("_size")).first()[0] or 1)) or 1
+    lists, found = shingles.select("_set", "_shingles"), []
+    for i in range(rounds):
+        part = pairs.where(F.pmod(F.xxhash64("a"), F.lit(rounds)) == i)
+        ours = _only_wanted(lists, part.select(F.col("a").alias("_set")), "_set").toDF("a", "_of_a")
+        theirs = _only_wanted(lists, part.select(F.col("b").alias("_set")), "_set").toDF("b", "_of_b")
+        both = part.join(ours, "a").join(theirs, "b")
+        found.append(keep(both.where(_similar(_intersection("_of_a", "_of_b"), percent)).select("a", "b"), "similar-pairs"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -288,9 +298,9 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str, kee
     # A set has a pivot in each of its tiles. One is tried first, which connects most sets;
     # shingles then move only for pairs that may still connect something.
     first = pairs.groupBy("a").agg(F.min(F.struct("b", "_size_a", "_size_b")).alias("_first")).select("a", "_first.*")
-    links = keep(_linked(first, shingles, percent), "first-similar-pairs")
+    links = _linked(keep(first, "first-pivot-pairs"), shingles, percent, keep)
     others = keep(_apart(pairs, connected_components(links)), "other-pivot-pairs")
-    links = keep(links.unionByName(_linked(others, shingles, percent)), "similar-pairs")
+    links = links.unionByName(_linked(others, shingles, percent, keep))
     labels = connected_components(links)
 
     # What the pivots left unconnected: sets of one tile in different components. With two
@@ -323,7 +333,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str, kee
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "_size_a", "_size_b"])
 
     crossing = keep(blocks.mapInPandas(compare, "a long, b long, _size_a long, _size_b long").distinct(), "crossing-pairs")
-    more = keep(_linked(crossing, shingles, percent), "more-similar-pairs")
+    more = _linked(crossing, shingles, percent, keep)
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
