@@ -7,7 +7,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+# Hashing takes about 50 times this much memory.
+CHUNK_BYTES = 1 << 16
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 _SEPARATOR = re.compile(b"[" + SEPARATORS + b"]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -39,10 +39,12 @@ BLOCK_SETS = 1024
 TILES_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 1000
 
-# Every step writes a table, so no shuffle is read by a later one. Lists of shingles are long.
+# Every step writes a table, so no shuffle is read by a later one. Lists of shingles are long,
+# and so are some texts: batches are bounded in rows and bytes.
 SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": str(ROWS_AT_ONCE),
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Tiles are counted in buckets, one for this much text: about 4 million tiles.
