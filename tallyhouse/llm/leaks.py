@@ -87,7 +87,8 @@ def _word_for_word(body: DataFrame, items: DataFrame) -> DataFrame:
     """(text_hash, _ask) for each of ``items`` whose whole token sequence, values
     included, appears in a text."""
     # What precedes a word decides whether it counts as a name or unit, so marks don't count.
-    values = F.transform("_tokens", lambda t: F.translate(t, NUMBER + NAME + UNIT, "")).alias("_values")
+    # No token has a space, so they can be rid of them all at once.
+    values = F.split(F.translate(F.array_join("_tokens", " "), NUMBER + NAME + UNIT, ""), " ").alias("_values")
     items = items.select("_ask", values).select(
         "_ask",
         F.size("_values").alias("_length"),
@@ -155,8 +156,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3, ke
 
     body = docs.select(F.xxhash64(F.col(text)).alias("text_hash"), tokens(F.col(text)).alias("_tokens"))
     hashes = items.select("_hash").distinct()
-    if hashes.count() > BLOCK_WINDOWS:
-        body = stored(body, "document-tokens")  # read again for each block
+    short = questions.where((F.size("_tokens") >= LEAST_TOKENS) & (_usable_windows(F.col("_tokens")) < LEAST_WINDOWS))
+    if hashes.count() > BLOCK_WINDOWS or not short.isEmpty():
+        body = stored(body, "document-tokens")  # read again for each block and for short items
     hits = _held(_windows(body, "text_hash"), hashes)
     hits = stored(hits.select("text_hash", "_at", "_hash", F.expr(f"slice(_tokens, _at + 1, {WINDOW})").alias("_ours")).distinct(), "leak-windows")
 
@@ -174,7 +176,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.3, ke
     found = found.select("text_hash", "_ask", F.size("_found").alias("n_windows"), F.round(weight / F.col("_total"), 9).alias("share"), "changed", "_windows")
     found = found.where((F.col("share") >= min_share) & (F.col("n_windows") >= F.least("_windows", F.lit(LEAST_WINDOWS)))).drop("_windows")
 
-    short = questions.where((F.size("_tokens") >= LEAST_TOKENS) & (_usable_windows(F.col("_tokens")) < LEAST_WINDOWS))
     whole = _word_for_word(body, short).select("*", F.lit(1).alias("n_windows"), F.lit(1.0).alias("share"), F.lit(0).alias("changed"))
     both = found.unionByName(whole).groupBy("text_hash", "_ask")
     both = both.agg(F.max("n_windows").alias("n_windows"), F.max("share").alias("share"), F.min("changed").alias("changed"))
