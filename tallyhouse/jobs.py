@@ -26,7 +26,7 @@ from tallyhouse.operators.quality import (
 )
 from tallyhouse.plans import checks, marts, reports, star
 from tallyhouse.plans.audit import audited_ingest, fact_differences
-from tallyhouse.plans.ingest import Batch, csv_batch, document_batch, ingest, load_log
+from tallyhouse.plans.ingest import Batch, ingest
 from tallyhouse.plans.replay import replay_daily
 from tallyhouse.plans.restatement import restate
 from tallyhouse.plans.warehouse import create_tables, full_run, table_counts, table_layout
@@ -129,12 +129,9 @@ def purge_rejected_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_load_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, set aside and upserted per unloaded CSV object and for the documents."""
-    batch = Batch(
-        csv=csv_batch(_src(spark, folder, "drop_rows"), _src(spark, folder, "load_ledger")),
-        docs=document_batch(_src(spark, folder, "doc_rows")),
-    )
-    return load_log(batch)
+    """What a batch load logs: rows read, set aside and upserted per CSV object and for the
+    documents."""
+    return _validated_batch(spark, folder, "load-log").read("load_log").drop("loaded_at")
 
 
 # --- validation and quality ----------------------------------------------------------------

@@ -7,8 +7,9 @@ line, then documents by export time and id), and, when validating, the merged ro
 are screened by the validity rules: new failures go to the rejected table and every
 id ever rejected is purged from raw.
 
-Tables are written in the order rejected, raw, malformed, ledgers, and every step is
-idempotent by key, so a batch that stopped midway is simply run again.
+Tables are written in the order rejected, raw, malformed, load log, ledgers, and every
+step is idempotent by key, so a batch that stopped midway is simply run again. Only the
+log may then list an object twice, once for each time it was loaded.
 """
 
 from __future__ import annotations
@@ -202,6 +203,7 @@ def ingest(
         # A batch that is run again after a stop adds no row twice.
         aside = aside.join(store.read("malformed").select("source", "locator"), ["source", "locator"], "left_anti")
         store.append("malformed", aside.withColumn("set_aside_at", instant(at)))
+        store.append("load_log", load_log(batch).withColumn("loaded_at", instant(at)))
     if record:
         record_consumed(store, batch, at)
     release(batch.csv, batch.docs, reasoned)

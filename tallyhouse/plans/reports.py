@@ -6,26 +6,37 @@ exact totals. Rankings use a distributed row numbering, never a single-task sort
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.scalars import discount_type, exact_double, utc_day
-from tallyhouse.operators.joins import with_category
 from tallyhouse.operators.keyed import global_row_number
 from tallyhouse.operators.quality import classify_rejects
 
 
-def _with_customer(fact: DataFrame, dim_customer: DataFrame, attribute: str) -> DataFrame:
-    return fact.select("customer_id", "purchase_amount").join(
-        dim_customer.select("customer_id", attribute), on="customer_id", how="inner"
+# Wide enough for any total; a sum of sums would widen it further and make ratios coarser.
+TOTAL = "decimal(28,4)"
+
+
+def _totals(fact: DataFrame, key: str, dimension: DataFrame, attribute: str) -> DataFrame:
+    """Transactions, revenue and units per member of a dimension, with its attribute. Facts
+    are summed before the join, which then sees one row per member, however many facts a
+    member has."""
+    sums = fact.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("purchase_amount").alias("_amount"), F.sum("quantity").alias("_quantity")
     )
+    return sums.join(dimension.select(key, attribute), on=key)
+
+
+def _sum(column: str) -> Column:
+    return F.sum(column).cast(TOTAL)
 
 
 def revenue_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue and transactions per customer segment, ranked by revenue (ties by
     segment in byte order, NULL last)."""
-    totals = _with_customer(fact, dim_customer, "customer_segment").groupBy("customer_segment").agg(
-        F.sum("purchase_amount").alias("_exact"), F.count(F.lit(1)).alias("transactions")
+    totals = _totals(fact, "customer_id", dim_customer, "customer_segment").groupBy("customer_segment").agg(
+        _sum("_amount").alias("_exact"), F.sum("_n").alias("transactions")
     )
     ranked = global_row_number(
         totals,
@@ -39,8 +50,8 @@ def revenue_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def spend_by_age_group(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Total spend, distinct customers and spend per customer by age group."""
-    totals = _with_customer(fact, dim_customer, "age_group").groupBy("age_group").agg(
-        F.sum("purchase_amount").alias("_exact"), F.count_distinct("customer_id").alias("customers")
+    totals = _totals(fact, "customer_id", dim_customer, "age_group").groupBy("age_group").agg(
+        _sum("_amount").alias("_exact"), F.count_distinct("customer_id").alias("customers")
     )
     return totals.select(
         "age_group",
@@ -53,9 +64,8 @@ def spend_by_age_group(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def popular_categories(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Transactions and units per category, ranked by transactions, then units, then
     category in byte order with NULL last."""
-    totals = with_category(fact.select("product_id", "quantity"), dim_product).groupBy("product_category").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("_units"),
+    totals = _totals(fact, "product_id", dim_product, "product_category").groupBy("product_category").agg(
+        F.sum("_n").alias("transactions"), F.coalesce(_sum("_quantity"), F.lit(0)).alias("_units")
     )
     ranked = global_row_number(
         totals,
@@ -67,8 +77,8 @@ def popular_categories(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def revenue_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue per product category (the dimension's category)."""
-    return with_category(fact.select("product_id", "purchase_amount"), dim_product).groupBy("product_category").agg(
-        exact_double(F.sum("purchase_amount")).alias("revenue")
+    return _totals(fact, "product_id", dim_product, "product_category").groupBy("product_category").agg(
+        exact_double(_sum("_amount")).alias("revenue")
     )
 
 

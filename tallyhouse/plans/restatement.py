@@ -57,7 +57,7 @@ def restate(store: TableStore) -> DataFrame:
     methods = store.read("dim_payment_method")
     usable = raw.where("customer_id is not null and product_id is not null")
     facts = new_facts(usable, methods, store.read("fact_sales").limit(0))
-    check_new_facts(facts, store.read("dim_customer"), store.read("dim_product"), methods)
+    check_new_facts(store, facts, store.read("dim_customer"), store.read("dim_product"), methods)
     store.replace("fact_sales", facts)
     refresh_marts(store)
     return sales_changes(old, _daily_sales(store.read("fact_sales"), store.read("dim_product"), "new"))

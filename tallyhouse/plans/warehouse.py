@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keyed import global_row_number
 from tallyhouse.plans.ingest import ingest, record_consumed, utc_now
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.star import load_star
@@ -52,29 +54,25 @@ def table_counts(store: TableStore, tables: list[str] = WRITTEN_TABLES) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_csv_objects(
-    store: TableStore,
-    drop_rows: DataFrame,
-    objects_per_load: int | None = None,
-    max_loads: int | None = None,
-    validate: bool = False,
-) -> int:
-    """Load the unloaded CSV objects in object-key order, ``objects_per_load`` at a
-    time (all at once when None), writing raw and then recording each load's objects
-    in the ledger. Stopping at any point and calling again resumes where it left off:
-    recorded objects are skipped and a re-run object changes nothing. Returns the
-    number of loads done. Only the object keys come to the driver."""
+def load_csv_objects(store: TableStore, drop_rows: DataFrame, objects_per_load: int | None = None, validate: bool = False) -> Iterator[int]:
+    """Load the unloaded CSV objects in object-key order, ``objects_per_load`` at a time (all
+    at once when None), and yield the number of each load once it is done. Each writes raw,
+    then its objects in the ledger. A caller may stop between loads, and a load may fail:
+    the next call takes up what the ledger does not list, and loading an object again
+    changes nothing."""
     pending = unconsumed_objects(drop_rows, store.read("load_ledger")).select("object_key")
-    keys = sorted(r.object_key for r in pending.collect())
-    if not keys:
-        return 0
-    size = objects_per_load or len(keys)
-    groups = [keys[i : i + size] for i in range(0, len(keys), size)]
-    if max_loads is not None:
-        groups = groups[:max_loads]
-    for group in groups:
-        ingest(store, drop_rows=drop_rows.where(F.col("object_key").isin(group)), validate=validate)
-    return len(groups)
+    if objects_per_load is None:
+        if not pending.isEmpty():
+            ingest(store, drop_rows=drop_rows, validate=validate)
+            yield 1
+        return
+    numbered = global_row_number(pending, [F.col("object_key")], "_number")
+    numbered = numbered.select("object_key", F.ceil(F.col("_number") / objects_per_load).alias("_load"))
+    loads = numbered.agg(F.max("_load")).first()[0] or 0
+    for load in range(1, loads + 1):
+        keys = numbered.where(F.col("_load") == load).select("object_key")
+        ingest(store, drop_rows=drop_rows.join(keys, "object_key", "left_semi"), validate=validate)
+        yield load
 
 
 def create_tables(store: TableStore, names: list[str]) -> None:

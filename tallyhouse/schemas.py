@@ -185,6 +185,17 @@ DOCUMENT_LOG = T.StructType(
     ]
 )
 
+# What each load read from each CSV object and from the documents.
+LOAD_LOG = struct(
+    ("source", T.StringType()),
+    ("name", T.StringType()),
+    ("rows_read", T.LongType()),
+    ("rows_malformed", T.LongType()),
+    ("rows_upserted", T.LongType()),
+    ("loaded_at", T.TimestampType()),
+)
+# Why fact loads were refused, one row per problem.
+REFUSED_FACTS = struct(("transaction_id", T.StringType()), ("problem", T.StringType()), ("refused_at", T.TimestampType()))
 # Raw rows that the last restatement could not turn into facts.
 UNLOADABLE = struct(("transaction_id", T.StringType()), ("problem", T.StringType()))
 
@@ -197,6 +208,8 @@ TABLES: dict[str, T.StructType] = {
     "doc_ledger": DOC_LEDGER,
     "malformed": MALFORMED,
     "unloadable": UNLOADABLE,
+    "load_log": LOAD_LOG,
+    "refused_facts": REFUSED_FACTS,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,
     "dim_payment_method": DIM_PAYMENT_METHOD,
