@@ -3,9 +3,10 @@ r"""Finding personal data: fixed patterns, and contexts learned from what they f
 E-mail addresses, IP addresses, card and phone numbers have patterns of their own. What
 those find are seeds. The word before a seed is a lexical pattern ("phone", "card");
 other number-like strings follow some of the same words. A graph of patterns and the
-values they introduce is scored in rounds: a pattern is as good as its values, a new
-value as good as its best pattern. Values behind a pattern that nearly always introduces
-personal data are then reported too. Only built-in functions run on the texts.
+values they introduce is scored in rounds: a pattern that nearly always introduces known
+values is accepted, and its other values count as known when the remaining patterns are
+scored again. Values behind accepted patterns are then reported too. Only built-in
+functions run on the texts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
 # Strings that may be an identifier: numbers of seven characters or more, and anything with an @.
 CANDIDATE = r"[+(]?[0-9][0-9 ().-]{5,}[0-9]|(?<![^\s@])[^\s@]++@[^\s@]++"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-ROUNDS = 3
 
 
 def _located(text: str, pattern: str, found: str) -> Column:
@@ -97,20 +97,31 @@ def _kind_of(value: Column) -> Column:
 
 def context_patterns(mentions: DataFrame, min_seeds: int = 10, min_confidence: float = 0.9) -> DataFrame:
     """The contexts (kind, word) of ``mentions`` (kind, word, value, known) that introduce
-    personal data: with at least ``min_seeds`` different known values, and a confidence
-    of ``min_confidence``, the mean score of their values (one unknown value counted in
-    addition, so rare contexts prove little)."""
+    personal data, with their ``confidence``.
+
+    A context is accepted if it has at least ``min_seeds`` different known values and these,
+    with the values that contexts accepted before it introduce too, make up
+    ``min_confidence`` of its values (one value counted in addition, so rare contexts prove
+    little). A value thus never speaks for the context that it was found by. Each accepted
+    context may prove others; the search ends when none is left to accept.
+    """
     edges = mentions.groupBy("kind", "word", "value").agg(F.max("known").alias("known"))
-    edges = stored(edges.withColumn("score", F.col("known").cast("double")), "context-values")
-    for i in range(ROUNDS):
+    edges = stored(edges.withColumn("proven", F.col("known")), "context-values")
+    accepted = None
+    while True:
         found = edges.groupBy("kind", "word").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.count_if("known").alias("seeds")
+            (F.count_if("proven") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.count_if("known").alias("_seeds")
         )
-        found = stored(found.where(F.col("seeds") >= min_seeds), f"contexts-{i}")
-        # Only new values change: known ones are certain.
-        reached = edges.where("not known").join(found, ["kind", "word"]).groupBy("kind", "value").agg(F.max("confidence").alias("_new"))
-        edges = edges.join(reached, ["kind", "value"], "left").withColumn("score", F.greatest("score", F.coalesce("_new", F.lit(0.0)))).drop("_new")
-    return found.where(F.col("confidence") >= min_confidence)
+        found = found.where((F.col("_seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)).drop("_seeds")
+        found = stored(found, "accepted-contexts")
+        accepted = found if accepted is None else accepted.unionByName(found)
+        if found.isEmpty():
+            return accepted
+        # Accepted contexts are settled: only what they introduce matters for the others.
+        new = edges.where("not proven").join(found, ["kind", "word"], "left_semi").select("kind", "value", F.lit(True).alias("_new")).distinct()
+        others = edges.join(found, ["kind", "word"], "left_anti").join(new, ["kind", "value"], "left")
+        others = others.withColumn("proven", F.col("proven") | F.coalesce("_new", F.lit(False))).drop("_new")
+        edges = stored(others, "context-values")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -261,6 +261,19 @@ def test_contexts_reveal_new_identifiers(spark):
     assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.added] for r in got.where("size(added) > 0").collect()} == {40: [("phone", 9, 21)]}
 
 
+def test_contexts_are_proven_by_others_only(spark):
+    def behind(word, known, unknown):
+        return [("phone", word, value, True) for value in known] + [("phone", word, value, False) for value in unknown]
+
+    mentions = behind("call", [f"k{i}" for i in range(40)], ["u1", "u2"])  # 40 of 42 known
+    mentions += behind("ring", [f"r{i}" for i in range(18)], ["u1", "u2"])  # enough with what "call" introduces
+    mentions += behind("order", [f"o{i}" for i in range(550)], [f"n{i}" for i in range(450)])  # nothing else speaks for these
+    mentions += behind("fax", ["f1"], ["u1", "u2"])  # too few of its own
+    found = personal_data.context_patterns(spark.createDataFrame(mentions * 2, "kind string, word string, value string, known boolean"))
+    assert {r.word: round(r.confidence, 3) for r in found.collect()} == {"call": round(40 / 43, 3), "ring": round(20 / 21, 3)}
+    assert personal_data.context_patterns(found.selectExpr("kind", "word", "word as value", "true as known").limit(0)).isEmpty()
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     more = " 200 - - 0 -" if version == 2 else ""
     opening = f"{version} 0 test\n".encode() + archives.FIELDS[str(version).encode()] + b"\n"
