@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import blank_to_null
+from tallyhouse.functions.parsing import blank_to_null, json_fields
 from tallyhouse.operators.coerce import document_fields
 from tallyhouse.schemas import DECIMAL_FIELDS, SALES_FIELDS
 
@@ -29,7 +29,9 @@ def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(
         F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("exported_at")
     )
-    oid = F.coalesce(F.get_json_object("body", "$._id.$oid"), F.get_json_object("body", "$._id"))
+    # Exports write blank numbers as NaN, on which Spark's own JSON functions give up.
+    lines = lines.select("*", json_fields(F.col("body"), ["_id"]).alias("_json"))
+    oid = F.coalesce(F.get_json_object("_json._id", "$.$oid"), "_json._id")
     return lines.select(oid.alias("doc_oid"), "exported_at", "body")
 
 
