@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
-from tallyhouse.plans.ingest import ingest
-from tallyhouse.plans.replay import replay_daily
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.ingest import Batch, csv_batch, ingest
+from tallyhouse.plans.replay import replay_daily, star_changes, version_history
 from tallyhouse.schemas import DOC_ROWS, DROP_ROWS, SALES_FIELDS
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources.tables import TableStore
@@ -55,6 +57,20 @@ def test_daily_replay_writes_only_changes(spark):
     assert _rows_written(store) == 42 + 2 + 1
 
 
+def test_replay_finds_new_facts_without_grouping_again(spark):
+    store = _store(spark)
+    rows = spark.createDataFrame(sum(DAYS, []), DROP_ROWS)
+    batch = Batch(csv=csv_batch(rows, store.read("load_ledger")).withColumn("day", F.substring("object_key", 2, 1).cast("int")))
+    history = version_history(store.read("raw"), batch.arrivals("day"), store.read("rejected"), store.read("fact_sales"), 1)
+    history.write.parquet(store.root + "/history")
+    live = spark.read.parquet(store.root + "/history").where("rejection_reason is null")
+    facts = star_changes(store, live)["fact_sales"]
+    found = {r.transaction_id: (r.day, r.customer_id) for r in facts.collect()}
+    assert len(found) == 43 and found["A"] == (1, "first") and found["B"] == (1, "first") and found["C"] == (3, "1")
+    # Only payment names are grouped, never whole sales.
+    assert "max_by" not in (plan := facts._jdf.queryExecution().optimizedPlan().toString()) and "min_by" not in plan
+
+
 def test_csv_stream_writes_only_changes(spark, tmp_path):
     store = _store(spark)
     for lines in DAYS:
