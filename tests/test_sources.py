@@ -179,3 +179,9 @@ def test_documents_out_of_range_are_malformed(spark):
     got = {r.doc_oid: r for r in coerce_documents(doc_rows_from_dicts(spark, [(k, at, good | v) for k, v in cases.items()])).collect()}
     assert {k: r.bad_field for k, r in got.items()} == {"ok": None, "quantity": "quantity", "purchase_hour": "purchase_hour", "half": None}
     assert got["half"].city == "\ufffd"
+
+
+def test_a_date_is_parsed_once_per_line(spark):
+    lines = spark.range(1).select(F.lit("a.csv").alias("object_key"), F.col("id").alias("line_no"), *[F.col("id").cast("string").alias(f) for f in CSV_LINES.names[2:]])
+    plan = coerce_csv_lines(lines).select("purchase_date", "bad_field")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("yyyy-MM-dd Z") == 1
