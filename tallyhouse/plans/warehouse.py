@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import global_row_number
-from tallyhouse.plans.ingest import ingest, record_consumed, utc_now
+from tallyhouse.plans.ingest import ingest, record_consumed, release, utc_now
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.star import load_star
 from tallyhouse.sources.csv_drop import unconsumed_objects
@@ -40,6 +40,7 @@ def full_run(store: TableStore, drop_rows: DataFrame | None, doc_rows: DataFrame
     """
     at = load_time or utc_now()
     batch = ingest(store, drop_rows=drop_rows, doc_rows=doc_rows, validate=True, load_time=at, record=False)
+    release(batch.csv, batch.docs)
     load_star(store, report=False)
     refresh_marts(store)
     record_consumed(store, batch, at)
@@ -56,10 +57,10 @@ def table_counts(store: TableStore, tables: list[str] = WRITTEN_TABLES) -> DataF
 
 def load_csv_objects(store: TableStore, drop_rows: DataFrame, objects_per_load: int | None = None, validate: bool = False) -> Iterator[int]:
     """Load the unloaded CSV objects in object-key order, ``objects_per_load`` at a time (all
-    at once when None), and yield the number of each load once it is done. Each writes raw,
-    then its objects in the ledger. A caller may stop between loads, and a load may fail:
-    the next call takes up what the ledger does not list, and loading an object again
-    changes nothing."""
+    at once when None), and yield the number of each load once it is done. Each writes raw (a
+    plain load of some objects writes only their transactions), then its objects in the
+    ledger. A caller may stop between loads, and a load may fail: the next call takes up what
+    the ledger does not list, and loading an object again changes nothing."""
     pending = unconsumed_objects(drop_rows, store.read("load_ledger")).select("object_key")
     if objects_per_load is None:
         if not pending.isEmpty():
@@ -71,7 +72,7 @@ def load_csv_objects(store: TableStore, drop_rows: DataFrame, objects_per_load:
     loads = numbered.agg(F.max("_load")).first()[0] or 0
     for load in range(1, loads + 1):
         keys = numbered.where(F.col("_load") == load).select("object_key")
-        ingest(store, drop_rows=drop_rows.join(keys, "object_key", "left_semi"), validate=validate)
+        ingest(store, drop_rows=drop_rows.join(keys, "object_key", "left_semi"), validate=validate, rewrite=False)
         yield load
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.ingest import Batch, csv_batch, ingest
 from tallyhouse.plans.replay import replay_daily, star_changes, version_history
+from tallyhouse.plans.warehouse import load_csv_objects
 from tallyhouse.schemas import DOC_ROWS, DROP_ROWS, SALES_FIELDS
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources.tables import TableStore
@@ -71,6 +72,15 @@ def test_replay_finds_new_facts_without_grouping_again(spark):
     assert "max_by" not in (plan := facts._jdf.queryExecution().optimizedPlan().toString()) and "min_by" not in plan
 
 
+def test_plain_loads_in_turn_write_only_their_objects(spark):
+    store, whole = _store(spark), _store(spark)
+    rows = spark.createDataFrame(sum(DAYS, []), DROP_ROWS)
+    assert list(load_csv_objects(store, rows, objects_per_load=1)) == [1, 2, 3]
+    assert _rows_written(store) == 42 + 2 + 2
+    ingest(whole, drop_rows=rows, validate=False)
+    assert _tables(store) == _tables(whole)
+
+
 def test_csv_stream_writes_only_changes(spark, tmp_path):
     store = _store(spark)
     for lines in DAYS:
