@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.audit import audited_ingest
 from tallyhouse.plans.ingest import Batch, csv_batch, ingest
 from tallyhouse.plans.replay import replay_daily, star_changes, version_history
 from tallyhouse.plans.warehouse import load_csv_objects
@@ -81,6 +82,14 @@ def test_plain_loads_in_turn_write_only_their_objects(spark):
     assert _tables(store) == _tables(whole)
 
 
+def test_audit_parses_no_source_again(spark):
+    store = _store(spark)
+    docs = spark.createDataFrame([("d1", dt.datetime(2025, 12, 1), "{}")], DOC_ROWS)
+    found = audited_ingest(store, spark.createDataFrame(sum(DAYS, []), DROP_ROWS), docs)
+    assert found.count() == 42 + 2 + 2 + 1
+    assert "extract(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_csv_stream_writes_only_changes(spark, tmp_path):
     store = _store(spark)
     for lines in DAYS:
