@@ -34,8 +34,10 @@ def tokens(text: Column) -> Column:
 
     A name is a capitalised word within a sentence; after a colon, a sentence may begin."""
     marked = F.regexp_replace(text, rf"({NUMBERS}) ?(?i:({UNITS}))\b", f"{NUMBER}$1 {UNIT}$2")
-    marked = F.regexp_replace(marked, rf"(?<![{NUMBER}0-9.,]){NUMBERS}", f"{NUMBER}$0")
-    marked = F.regexp_replace(marked, r"([\p{Ll},;] )(\p{Lu}\p{L}*)", f"$1{NAME}$2")
+    # Patterns begin with what is rare in a text, so that most places fail at once. Of
+    # capitalised words in a row, every other one is a name.
+    marked = F.regexp_replace(marked, rf"(?=[0-9])(?<![{NUMBER}0-9.,]){NUMBERS}", f"{NUMBER}$0")
+    marked = F.regexp_replace(marked, r" (?<=[\p{Ll},;] )(\p{Lu}\p{L}*)((?: \p{Lu}\p{L}*)?)", f" {NAME}$1$2")
     return F.regexp_extract_all(F.lower(marked), F.lit(rf"{NUMBER}{NUMBERS}|[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+"), F.lit(0))
 
 
@@ -43,22 +45,16 @@ def _placeholder(token: Column) -> Column:
     return F.when(token < F.lit(AFTER_MARKS), F.substring(token, 1, 1)).otherwise(token)
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash for every window of the template; NULL for a text shorter than one."""
-
-    def hashes(template: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(template) - F.lit(WINDOW - 1))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, WINDOW)))
-
-    # The one-element array computes the template once, not once per window.
-    template = F.transform(words, _placeholder)
-    return F.when(F.size(words) >= WINDOW, F.transform(F.array(template), hashes)[0])
-
-
 def _windows(rows: DataFrame, *keep: str) -> DataFrame:
-    """(*keep, _tokens, _at, _hash): a row per window, with all tokens of its text."""
-    rows = rows.withColumn("_hashes", window_hashes(F.col("_tokens")))
-    return rows.select(*keep, "_tokens", F.posexplode("_hashes").alias("_at", "_hash"))
+    """(*keep, _tokens, _at, _hash): a row for every window of the template, with all tokens
+    of its text. A text shorter than a window has none."""
+    # Exploding places, not a column of hashes, keeps Spark from computing the tokens a
+    # second time to drop texts without any.
+    template = F.transform("_tokens", lambda token: F.xxhash64(_placeholder(token))).alias("_template")
+    places = F.when(F.size("_template") >= WINDOW, F.sequence(F.lit(0), F.size("_template") - F.lit(WINDOW)))
+    rows = rows.select(*keep, "_tokens", template).select("*", F.explode(places).alias("_at"))
+    window = [F.get("_template", F.col("_at") + F.lit(i)) for i in range(WINDOW)]
+    return rows.select(*keep, "_tokens", "_at", F.xxhash64(*window).alias("_hash"))
 
 
 def _held(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -153,6 +153,22 @@ def test_benchmark_items_are_found_with_other_values(spark, docs, nothing):
     assert without_leaks(docs, nothing.selectExpr("doc_id as item_id", "text")).count() == docs.count()
 
 
+def test_texts_become_tokens_once(spark, docs, capsys):
+    body = docs.select("doc_id", leaks.tokens(F.col("text")).alias("_tokens"))
+    leaks._windows(body, "doc_id").explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
+
+
+def test_every_other_capitalised_word_in_a_row_is_a_name(spark):
+    texts = [("we met Ann Bea Cid Dee, Eve at 1.50 m or .5 kg",), ("Ann: Bea met FOO Bar; Cid",), (None,)]
+    found = spark.createDataFrame(texts, "text string").select(leaks.tokens(F.col("text")).alias("t")).collect()
+    assert [r.t and " ".join(r.t).translate({1: "#", 2: "@", 3: "%"}) for r in found] == [
+        "we met @ann bea @cid dee @eve at #1.50 %m or #5 %kg",
+        "ann bea met @foo bar @cid",
+        None,
+    ]
+
+
 def test_shared_phrases_are_no_leaks(spark):
     asks = "Which of the following best describes the role of "
     items = [(1, asks + "mitochondria?"), (2, asks + "ribosomes in the living cells of plants?"), (3, "Yes"), (4, "the role")]
