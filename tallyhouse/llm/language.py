@@ -25,7 +25,9 @@ N = 4
 SLOT_BITS = 20
 # Odd multipliers, one for each place of an n-gram.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
-CHUNK_CHARS = 1 << 20
+# Longer texts are cut; shorter ones are looked up together until they have so many characters.
+CUT_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 17
 # A text of so many n-grams needs half the score that a long one needs to count as known.
 FEW_GRAMS = 30
 
@@ -66,8 +68,8 @@ def _pieces(texts: Sequence[str]) -> Iterator[tuple[list[int], list[str]]]:
     """The whole texts in chunks of bounded size; long texts are cut, with an overlap."""
     index, parts, size = [], [], 0
     for i, text in enumerate(texts):
-        for at in range(0, max(1, len(text) - N + 1), CHUNK_CHARS):
-            part = text[at : at + CHUNK_CHARS + N - 1]
+        for at in range(0, max(1, len(text) - N + 1), CUT_CHARS):
+            part = text[at : at + CUT_CHARS + N - 1]
             index.append(i)
             parts.append(part)
             size += len(part)

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,17 @@ def test_languages_are_told_apart(spark, nothing):
     assert language.identify_language(odd, language.fit_languages(nothing)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_many_texts_are_judged_in_little_memory():
+    filters = language.LanguageFilters.build({"aa": language.grams(["ba ko mi"])[0]})
+    texts = ["ba ko mi"] + ["ba ko mi " * 1000] * 200
+    tracemalloc.start()
+    names, scores = filters.predict(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == ["aa"] * 201 and scores[0] == 1
+    assert peak < 30e6
+
+
 def test_texts_in_unknown_languages_go(spark):
     rng = random.Random(4)
     common = ["an", "de", "ri", "to"]
